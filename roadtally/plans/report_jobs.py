@@ -98,3 +98,19 @@ def commune_sex_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_summary_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published rows whose commune has no boundary."""
     return rep.unmatched_rows(published_summary(spark, tables_dir), boundaries(spark, tables_dir))
+
+
+def _raw_matched(spark, tables_dir):
+    from roadtally.plans.summary_jobs import commune_month_summary_frame
+    return rep.match_boundaries(commune_month_summary_frame(spark, tables_dir),
+                                boundaries(spark, tables_dir))
+
+
+def raw_month_top_communes(spark: SparkSession, tables_dir: str, min_acc: int = 1) -> DataFrame:
+    """Top twenty communes per month computed from the raw accident tables."""
+    return rep.top_communes(_raw_matched(spark, tables_dir), min_acc)
+
+
+def raw_month_headline_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly headline figures computed from the raw accident tables."""
+    return rep.headline_totals(_raw_matched(spark, tables_dir))
