@@ -185,3 +185,35 @@ def unmatched_rows(summary_text: DataFrame, boundaries: DataFrame) -> DataFrame:
     return (month_rows(summary_text)
             .join(boundaries.select("com_insee"), "com_insee", "left_anti")
             .select("mois", "com_insee", "nbr_accidents"))
+
+
+def month_report(matched_full: DataFrame, month: str | None = None, min_acc: int = 1,
+                 k: int = TOP_COUNT) -> DataFrame:
+    """Everything the monthly report shows, one row per commune above the threshold.
+
+    ``matched_full`` carries ``centroid`` and ``geometry``. Each row holds the
+    commune's measures, its place in the ranking (``in_top`` for the first
+    ``k``), map class, marker, label and GeoJSON feature, plus the month's
+    headline totals, which ignore the threshold. ``month`` picks one folder
+    label; without it every month is reported at once.
+    """
+    m = matched_full if month is None else matched_full.where(F.col("mois") == F.lit(month))
+    totals = headline_totals(m).withColumnRenamed("grav_moyenne", "month_grav_moyenne")
+    breaks = month_breaks(m, min_acc).select("mois", "breaks")
+    order = _by_accidents_desc((F.col("com_insee").asc(), F.col("nom_commune").asc()))
+    props = F.to_json(F.struct("com_insee", "nom_commune", *MEASURES), {"ignoreNullFields": "false"})
+    feature = F.concat(F.lit('{"type":"Feature","geometry":'), geometry_json(F.col("geometry")),
+                       F.lit(',"properties":'), props, F.lit("}"))
+    rows = (at_least(m, min_acc)
+            .join(F.broadcast(breaks), "mois")
+            .join(F.broadcast(totals), "mois")
+            .withColumn("position", F.row_number().over(order)))
+    return rows.select(
+        "mois", "com_insee", "nom_commune", *MEASURES, "position",
+        (F.col("position") <= k).alias("in_top"),
+        class_index(F.col("nbr_accidents"), F.col("breaks")).alias("class_index"),
+        F.col("centroid.lat").alias("lat"), F.col("centroid.lon").alias("lon"),
+        F.when(F.col("centroid").isNotNull(), marker_radius(F.col("nbr_accidents"))).alias("radius"),
+        _label(m).alias("label"), feature.alias("feature"),
+        "total_accidents", "total_vehicules", "total_hommes", "total_femmes",
+        "month_grav_moyenne")

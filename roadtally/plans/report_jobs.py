@@ -114,3 +114,19 @@ def raw_month_top_communes(spark: SparkSession, tables_dir: str, min_acc: int =
 def raw_month_headline_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly headline figures computed from the raw accident tables."""
     return rep.headline_totals(_raw_matched(spark, tables_dir))
+
+
+def month_report(spark: SparkSession, tables_dir: str, month: str = "01",
+                 min_acc: int = 1) -> DataFrame:
+    """The whole report of one month: totals, classes, markers, ranking, features."""
+    matched = _matched(spark, tables_dir, ("centroid", "geometry"))
+    return rep.month_report(matched, month, min_acc)
+
+
+def month_export_rows(spark: SparkSession, tables_dir: str, min_acc: int = 1) -> DataFrame:
+    """Write each month's downloadable table as one CSV file and read them back."""
+    from roadtally.session import new_work_dir
+    from roadtally.sources.exports import read_exports, write_exports
+    root = f"{new_work_dir(spark, 'export')}/export"
+    write_exports(rep.export_rows(_matched(spark, tables_dir), min_acc), root)
+    return read_exports(spark, root)

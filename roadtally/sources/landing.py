@@ -80,15 +80,15 @@ def land_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
                 location_root: str | None = None, layouts=None) -> DataFrame:
     """Land several raw tables into ``database``; one row per table landed.
 
-    Output columns: ``table_name``, ``rows_landed``.
+    The database is created when absent, under ``location_root`` when given;
+    its tables live in its folder. Output columns: ``table_name``,
+    ``rows_landed``.
     """
     layouts = layouts or RAW_TABLES
     where = f" LOCATION '{location_root}/{database}.db'" if location_root else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    landed = []
-    for name, df in sources.items():
-        loc = f"{location_root}/{database}.db/{name}" if location_root else None
-        landed.append((name, land(spark, df, f"{database}.{name}", layouts[name], loc)))
+    landed = [(name, land(spark, df, f"{database}.{name}", layouts[name]))
+              for name, df in sources.items()]
     return spark.createDataFrame(landed, "table_name string, rows_landed bigint")
 
 
