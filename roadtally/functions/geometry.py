@@ -27,13 +27,13 @@ def parse_polygons(geometry: Column) -> Column:
             .when(gtype == "MultiPolygon", F.from_json(coords, MULTIPOLYGON_JSON)))
 
 
-def _ring_moments(ring: Column) -> Column:
-    """Shoelace sums of one ring: struct(area, mx, my).
+def _ring_sums(ring: Column) -> Column:
+    """One pass of shoelace sums over a ring: struct(n, x0, y0, a2, sx, sy).
 
-    ``area`` is the unsigned area and (mx, my) the ring's centroid times that
-    area. Sums are taken relative to the ring's first point for precision;
-    each point pairs with the next, the last with the first, so open and
-    closed rings give the same result and direction does not matter.
+    Sums are taken relative to the ring's first point (x0, y0) for
+    precision; each point pairs with the next and the last with the first,
+    so open and closed rings give the same sums. ``a2`` is twice the signed
+    area and (sx, sy) the first moments times six, both about (x0, y0).
     """
     n = F.size(ring)
     first = F.try_element_at(ring, F.lit(1))
@@ -48,52 +48,63 @@ def _ring_moments(ring: Column) -> Column:
         return F.struct(cross.alias("c"), ((px + qx) * cross).alias("tx"),
                         ((py + qy) * cross).alias("ty"))
 
-    terms = F.zip_with(ring, following, term)
+    zero = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"))
+    sums = F.aggregate(F.zip_with(ring, following, term), zero, lambda acc, t: F.struct(
+        (acc["a2"] + t["c"]).alias("a2"), (acc["sx"] + t["tx"]).alias("sx"),
+        (acc["sy"] + t["ty"]).alias("sy")))
+    return F.struct(n.alias("n"), x0.alias("x0"), y0.alias("y0"), sums.alias("s"))
+
+
+def _moments_of_ring(r: Column) -> tuple[Column, Column, Column]:
+    """Unsigned area and area-weighted centroid (mx, my) from ring sums.
+
+    Direction does not matter: the sign of the area cancels out. Rings of
+    fewer than three points have no area.
+    """
+    a2, sx, sy = r["s"]["a2"], r["s"]["sx"], r["s"]["sy"]
+    usable = r["n"] >= 3
     zero = F.lit(0.0)
-    a2 = F.aggregate(terms, zero, lambda acc, t: acc + t["c"])
-    sx = F.aggregate(terms, zero, lambda acc, t: acc + t["tx"])
-    sy = F.aggregate(terms, zero, lambda acc, t: acc + t["ty"])
-    sign = F.signum(a2)
-    usable = n >= 3
-    return F.struct(
-        F.when(usable, F.abs(a2) / 2).otherwise(zero).alias("area"),
-        F.when(usable, sign * (x0 * a2 + sx / 3) / 2).otherwise(zero).alias("mx"),
-        F.when(usable, sign * (y0 * a2 + sy / 3) / 2).otherwise(zero).alias("my"))
+    area = F.when(usable, F.abs(a2) / 2).otherwise(zero)
+    mx = F.when(usable, F.signum(a2) * (r["x0"] * a2 + sx / 3) / 2).otherwise(zero)
+    my = F.when(usable, F.signum(a2) * (r["y0"] * a2 + sy / 3) / 2).otherwise(zero)
+    return area, mx, my
+
+
+def _zero_moments() -> Column:
+    return F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
 
 def _polygon_moments(polygon: Column) -> Column:
     """Area and moments of a polygon: the outer ring minus its holes."""
     rings = F.transform(polygon, lambda r, i: F.struct(
-        F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("w"),
-        _ring_moments(r).alias("m")))
-    init = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    return F.aggregate(rings, init, lambda acc, r: F.struct(
-        (acc["area"] + r["w"] * r["m"]["area"]).alias("area"),
-        (acc["mx"] + r["w"] * r["m"]["mx"]).alias("mx"),
-        (acc["my"] + r["w"] * r["m"]["my"]).alias("my")))
+        F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("w"), _ring_sums(r).alias("r")))
+
+    def add(acc, ring):
+        area, mx, my = _moments_of_ring(ring["r"])
+        w = ring["w"]
+        return F.struct((acc["area"] + w * area).alias("area"), (acc["mx"] + w * mx).alias("mx"),
+                        (acc["my"] + w * my).alias("my"))
+
+    return F.aggregate(rings, _zero_moments(), add)
 
 
 def area_moments(polygons: Column) -> Column:
-    """struct(area, mx, my) summed over the parts of a multipolygon."""
-    parts = F.transform(polygons, _polygon_moments)
-    init = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    return F.aggregate(parts, init, lambda acc, p: F.struct(
-        (acc["area"] + p["area"]).alias("area"),
-        (acc["mx"] + p["mx"]).alias("mx"),
-        (acc["my"] + p["my"]).alias("my")))
-
-
-def polygon_area(polygons: Column) -> Column:
-    """Total area: outer rings minus holes, parts added."""
-    return area_moments(polygons)["area"]
-
-
-def centroid(polygons: Column) -> Column:
-    """struct(lon, lat) of the area-weighted centroid; NULL for zero area."""
-    m = area_moments(polygons)
-    has_area = m["area"] != 0
-    return F.when(has_area, F.struct((m["mx"] / m["area"]).alias("lon"),
-                                     (m["my"] / m["area"]).alias("lat")))
+    """struct(area, mx, my) summed over the parts of a multipolygon.
+
+    Compute it once into a column and read its fields, rather than calling
+    it for each field.
+    """
+    return F.aggregate(F.transform(polygons, _polygon_moments), _zero_moments(),
+                       lambda acc, p: F.struct((acc["area"] + p["area"]).alias("area"),
+                                               (acc["mx"] + p["mx"]).alias("mx"),
+                                               (acc["my"] + p["my"]).alias("my")))
+
+
+def centroid_of_moments(moments: Column) -> Column:
+    """struct(lon, lat) from ``area_moments``; NULL for zero or unknown area."""
+    return F.when(moments["area"] != 0, F.struct(
+        (moments["mx"] / moments["area"]).alias("lon"),
+        (moments["my"] / moments["area"]).alias("lat")))
 
 
 def geometry_json(geometry: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from roadtally.functions.codes import zero_pad
-from roadtally.functions.geometry import centroid, parse_polygons, polygon_area
+from roadtally.functions.geometry import area_moments, centroid_of_moments, parse_polygons
 from roadtally.schemas import GEOMETRY_TYPE
 
 _FEATURE = StructType([
@@ -52,12 +52,18 @@ def boundary_features(communes: DataFrame) -> DataFrame:
     Centroid and area are computed once per boundary row, before any join.
     """
     polys = parse_polygons(F.col("geometry"))
-    return (communes
-            .select(zero_pad(F.col("code")).alias("com_insee"),
-                    F.col("nom").alias("nom_commune"), "code", "nom", "geometry",
-                    polys.alias("polygons"))
-            .withColumn("area", polygon_area(F.col("polygons")))
-            .withColumn("centroid", centroid(F.col("polygons"))))
+    with_polygons = communes.select(
+        zero_pad(F.col("code")).alias("com_insee"), F.col("nom").alias("nom_commune"),
+        "code", "nom", "geometry", polys.alias("polygons"))
+    # The sums are produced by a one-row generator: filters on area or
+    # centroid then apply to its output instead of being pushed below it,
+    # which would evaluate the sums a second time.
+    with_moments = with_polygons.select(
+        "*", F.inline(F.array(F.struct(area_moments(F.col("polygons")).alias("moments")))))
+    return (with_moments
+            .withColumn("area", F.col("moments.area"))
+            .withColumn("centroid", centroid_of_moments(F.col("moments")))
+            .drop("moments"))
 
 
 def commune_centroids(communes: DataFrame) -> DataFrame:
