@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import report as rep
-from roadtally.sources.boundaries import boundary_features, commune_boundaries as _boundaries
+from roadtally.sources.boundaries import boundary_features, boundary_rows
+from roadtally.sources.boundaries import commune_boundaries as _boundaries
 from roadtally.sources.boundaries import commune_centroids as _centroids
 from roadtally.sources.tables import read_table
 
@@ -15,14 +16,15 @@ def published_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "summary_files")
 
 
-def boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Boundary rows with padded code, name, geometry, area and centroid."""
-    return boundary_features(read_table(spark, tables_dir, "communes"))
+def boundaries(spark: SparkSession, tables_dir: str, with_centroids: bool = False) -> DataFrame:
+    """Boundary rows with padded code, name and geometry (and centroid when asked)."""
+    communes = read_table(spark, tables_dir, "communes")
+    return boundary_features(communes) if with_centroids else boundary_rows(communes)
 
 
 def _matched(spark, tables_dir, extra=()):
     return rep.matched_communes(published_summary(spark, tables_dir),
-                                boundaries(spark, tables_dir), extra)
+                                boundaries(spark, tables_dir, "centroid" in extra), extra)
 
 
 def list_months(spark: SparkSession, tables_dir: str) -> DataFrame:

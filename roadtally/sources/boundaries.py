@@ -46,19 +46,22 @@ def commune_boundaries(communes: DataFrame) -> DataFrame:
         parse_polygons(F.col("geometry")).alias("polygons"))
 
 
+def boundary_rows(communes: DataFrame) -> DataFrame:
+    """Boundaries with padded code and name, keeping the raw code, name and geometry."""
+    return communes.select(zero_pad(F.col("code")).alias("com_insee"),
+                           F.col("nom").alias("nom_commune"), "code", "nom", "geometry")
+
+
 def boundary_features(communes: DataFrame) -> DataFrame:
-    """Boundaries with the fields report joins use: names, centroid, area, geometry.
+    """Boundary rows plus ``area`` and ``centroid``, computed once per row.
 
-    Centroid and area are computed once per boundary row, before any join.
+    Use it only where area or centroid is needed: the shoelace sums are the
+    expensive part of every boundary. They are produced by a one-row
+    generator so that filters on area or centroid apply to its output
+    instead of being pushed below it, which would evaluate the sums again.
     """
-    polys = parse_polygons(F.col("geometry"))
-    with_polygons = communes.select(
-        zero_pad(F.col("code")).alias("com_insee"), F.col("nom").alias("nom_commune"),
-        "code", "nom", "geometry", polys.alias("polygons"))
-    # The sums are produced by a one-row generator: filters on area or
-    # centroid then apply to its output instead of being pushed below it,
-    # which would evaluate the sums a second time.
-    with_moments = with_polygons.select(
+    rows = boundary_rows(communes).withColumn("polygons", parse_polygons(F.col("geometry")))
+    with_moments = rows.select(
         "*", F.inline(F.array(F.struct(area_moments(F.col("polygons")).alias("moments")))))
     return (with_moments
             .withColumn("area", F.col("moments.area"))
