@@ -1,6 +1,6 @@
 """Approximate overviews computed with mergeable sketches in one pass.
 
-Each aggregate keeps a fixed-size sketch per group, merged after partial
+Each aggregate keeps a bounded sketch per group, merged after partial
 aggregation, so memory does not grow with the number of rows.
 """
 
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from roadtally.functions.codes import CITY_RULES
 from roadtally.operators.accidents import accident_commune_codes
 
-# Relative standard deviation of the HyperLogLog++ distinct counts; 1% keeps
-# the estimates well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: about 0.8% relative standard
+# error, so estimates stay well inside a 5% error bound. Groups with few
+# distinct values stay in the sketch's compact list form (a few bytes per
+# value), so many small commune-month groups cost little memory.
+HLL_LG_K = 14
 # Entries tracked by the frequent-items sketch behind the top communes; its
 # count error is at most a few rows per thousand of a month's accidents.
 TOP_ITEMS_TRACKED = 10000
@@ -24,16 +26,16 @@ TOP_COUNT = 20
 def communes_per_month(caract: DataFrame, rules=CITY_RULES) -> DataFrame:
     """Estimated number of distinct normalised communes per month."""
     return (accident_commune_codes(caract, rules).groupBy("mois")
-            .agg(F.approx_count_distinct("com_insee", DISTINCT_RSD).cast("double")
-                 .alias("communes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("com_insee", HLL_LG_K))
+                 .cast("double").alias("communes")))
 
 
 def distinct_accidents_per_commune(caract: DataFrame, rules=CITY_RULES) -> DataFrame:
     """Exact row count and estimated distinct accident numbers per commune-month."""
     return (accident_commune_codes(caract, rules).groupBy("mois", "com_insee")
             .agg(F.count("num_acc").alias("row_count"),
-                 F.approx_count_distinct("num_acc", DISTINCT_RSD).cast("double")
-                 .alias("distinct_accidents")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("num_acc", HLL_LG_K)), F.lit(0))
+                 .cast("double").alias("distinct_accidents")))
 
 
 def top_communes_per_month(caract: DataFrame, k: int = TOP_COUNT,
