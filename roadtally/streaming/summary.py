@@ -4,8 +4,9 @@ Accident, vehicle and user files arrive in any order; a child may come
 before or long after its accident. One streaming query reads all three as
 a single narrow stream and, per micro-batch:
 
-1. lands the batch's rows under ``batch_id=<id>`` of an append-only table
-   (replacing that partition, so a replayed batch lands the same rows);
+1. lands the batch's rows under ``source=<table>/batch_id=<id>`` of an
+   append-only table (replacing those partitions, so a replayed batch lands
+   the same rows);
 2. finds the months the batch touches: months of its accident rows, and
    months of already landed accidents whose children just arrived;
 3. recomputes those months from everything landed, restricting the
@@ -65,28 +66,31 @@ class SummaryMaintainer:
         self.landed_root = landed_root.rstrip("/")
         self.store_root = store_root.rstrip("/")
 
+    def _landed(self, spark, source: str) -> DataFrame:
+        return spark.read.parquet(f"{self.landed_root}/source={source}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.landed_root))
-        landed = spark.read.parquet(self.landed_root)
-        new = landed.where(F.col("batch_id") == F.lit(batch_id))
-        accidents = landed.where(F.col("source") == ACCIDENT)
-
-        touched_by_accidents = (new.where(F.col("source") == ACCIDENT)
-                                .select(_month_of_accident().alias("month")))
-        new_child_keys = new.where(F.col("source") != ACCIDENT).select("num_acc")
+         .partitionBy("source", "batch_id").parquet(self.landed_root))
+        accidents = self._landed(spark, ACCIDENT)
+        this_batch = F.col("batch_id") == F.lit(batch_id)
+        touched_by_accidents = accidents.where(this_batch).select(_month_of_accident().alias("month"))
+        new_child_keys = (self._landed(spark, VEHICLE).where(this_batch).select("num_acc")
+                          .unionByName(self._landed(spark, USER).where(this_batch).select("num_acc")))
         touched_by_children = (accidents.join(new_child_keys, "num_acc", "left_semi")
                                .select(_month_of_accident().alias("month")))
-        months = (touched_by_accidents.unionByName(touched_by_children)
-                  .where(F.col("month").isNotNull()).distinct())
-
-        acc = (accidents.withColumn("month", _month_of_accident())
-               .join(F.broadcast(months), "month", "left_semi").drop("month"))
+        # At most twelve labels ('01'..'12'): a bounded set, read once and
+        # used as a literal filter by the recomputation below.
+        months = sorted(r["month"] for r in touched_by_accidents.unionByName(touched_by_children)
+                        .where(F.col("month").isNotNull()).distinct().collect())
+        if not months:
+            return
+        acc = accidents.where(_month_of_accident().isin(months))
         ids = acc.where(F.col("num_acc").isNotNull()).select("num_acc")
-        veh = restrict_to_accidents(landed.where(F.col("source") == VEHICLE), ids)
-        usr = restrict_to_accidents(landed.where(F.col("source") == USER), ids)
+        veh = restrict_to_accidents(self._landed(spark, VEHICLE), ids)
+        usr = restrict_to_accidents(self._landed(spark, USER), ids)
         summary_store.write_partitioned(commune_month_summary(acc, veh, usr), self.store_root)
 
 
