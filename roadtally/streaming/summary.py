@@ -33,6 +33,8 @@ from roadtally.sources import summary_store
 from roadtally.streaming.landing import raw_file_stream
 
 ACCIDENT, VEHICLE, USER = "caract", "vehicules", "usagers"
+LANDED_SCHEMA = ("num_acc string, mois string, com string, sexe string, grav string, "
+                 "source string, batch_id int")
 
 
 def _null():
@@ -67,7 +69,10 @@ class SummaryMaintainer:
         self.store_root = store_root.rstrip("/")
 
     def _landed(self, spark, source: str) -> DataFrame:
-        return spark.read.parquet(f"{self.landed_root}/source={source}")
+        # Partition pruning keeps only this source's folders; a source with
+        # nothing landed yet simply gives no rows.
+        return (spark.read.schema(LANDED_SCHEMA).parquet(self.landed_root)
+                .where(F.col("source") == F.lit(source)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
