@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.codes import (CITY_RULES, commune_insee, month_label,
                                        month_number)
+from roadtally.functions.textorder import (long_text_maximum, resolve_maximum,
+                                           text_order_key)
 
 MEN, WOMEN = "1", "2"  # sex codes counted as men and as women
 
@@ -71,29 +73,46 @@ def sex_counts_per_accident(usagers: DataFrame) -> DataFrame:
         F.count_if(F.col("sexe") == WOMEN).alias("nb_2"))
 
 
+def _with_text_maximum(keyed: DataFrame, usagers: DataFrame, max_key: str) -> DataFrame:
+    """Replace the key maximum ``max_key`` by the severity text it stands for."""
+    long_max = long_text_maximum(usagers, "num_acc", "grav", "_long_grav")
+    return (keyed.join(long_max, "num_acc", "left")
+            .withColumn("grav_max", resolve_maximum(F.col(max_key), F.col("_long_grav")))
+            .drop(max_key, "_long_grav"))
+
+
 def max_severity_per_accident(usagers: DataFrame) -> DataFrame:
-    """Largest severity code per accident by text order, as written."""
-    return usagers.groupBy("num_acc").agg(F.max("grav").alias("grav_max"))
+    """Largest severity code per accident by text order, as written.
+
+    The maximum is taken over order-preserving integer keys, so the
+    aggregate is hash-based; see :mod:`roadtally.functions.textorder`.
+    """
+    keyed = usagers.groupBy("num_acc").agg(F.max(text_order_key(F.col("grav"))).alias("_grav_key"))
+    return _with_text_maximum(keyed, usagers, "_grav_key").select("num_acc", "grav_max")
 
 
 def child_aggregates(vehicules: DataFrame, usagers: DataFrame) -> DataFrame:
     """Vehicle count, men, women and text-maximum severity per accident.
 
-    Both child tables are unioned and reduced by one aggregate, so they take
-    one shuffle on ``num_acc`` and the accidents need a single join.
+    Both child tables are unioned and reduced by one hash aggregate, so they
+    take one shuffle on ``num_acc`` and the accidents need a single join.
     Partial aggregation before the shuffle absorbs accidents with many rows.
+    The text maximum of severity goes through order-preserving integer keys
+    so that nothing in the aggregate forces a sort.
     """
     veh = vehicules.select("num_acc", F.lit(True).alias("is_vehicle"),
                            F.lit(None).cast("string").alias("sexe"),
-                           F.lit(None).cast("string").alias("grav"))
-    usr = usagers.select("num_acc", F.lit(False).alias("is_vehicle"), "sexe", "grav")
-    return (veh.unionByName(usr)
-            .where(F.col("num_acc").isNotNull())
-            .groupBy("num_acc")
-            .agg(F.count_if(F.col("is_vehicle")).alias("veh_count"),
-                 F.count_if(~F.col("is_vehicle") & (F.col("sexe") == MEN)).alias("nb_1"),
-                 F.count_if(~F.col("is_vehicle") & (F.col("sexe") == WOMEN)).alias("nb_2"),
-                 F.max("grav").alias("grav_max")))
+                           F.lit(None).cast("long").alias("grav_key"))
+    usr = usagers.select("num_acc", F.lit(False).alias("is_vehicle"), "sexe",
+                         text_order_key(F.col("grav")).alias("grav_key"))
+    keyed = (veh.unionByName(usr)
+             .where(F.col("num_acc").isNotNull())
+             .groupBy("num_acc")
+             .agg(F.count_if(F.col("is_vehicle")).alias("veh_count"),
+                  F.count_if(~F.col("is_vehicle") & (F.col("sexe") == MEN)).alias("nb_1"),
+                  F.count_if(~F.col("is_vehicle") & (F.col("sexe") == WOMEN)).alias("nb_2"),
+                  F.max("grav_key").alias("_grav_key")))
+    return _with_text_maximum(keyed, usagers.where(F.col("num_acc").isNotNull()), "_grav_key")
 
 
 def enriched_accidents(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,

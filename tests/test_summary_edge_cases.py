@@ -97,3 +97,21 @@ def test_accident_total_is_conserved(spark, odd):
     summary = commune_month_summary(t["caract"], t["vehicules"], t["usagers"])
     kept = accident_commune_codes(t["caract"]).where(F.col("num_acc").isNotNull()).count()
     assert summary.agg(F.sum("nbr_accidents")).first()[0] == kept
+
+
+def test_text_maximum_with_long_codes(spark):
+    # Made-up severity texts, some longer than the encoded prefix.
+    from roadtally.operators.accidents import max_severity_per_accident
+    rows = [("k1", "abcdefgh"), ("k1", "abcdefg"), ("k1", "abcdef"), ("k1", "b"),
+            ("k2", "abcdefgh"), ("k2", "abcdefz"), ("k2", "abc"),
+            ("k3", "é"), ("k3", "z"), ("k4", None), ("k5", ""), ("k5", None),
+            ("k6", "2"), ("k6", "10"), ("k6", " -1")]
+    df = spark.createDataFrame(rows, "num_acc string, grav string")
+    got = {r["num_acc"]: r["grav_max"] for r in max_severity_per_accident(df).collect()}
+    want = {}
+    for k, g in rows:
+        if g is not None:
+            want[k] = max(want.get(k, g), g, key=lambda s: s.encode())
+        else:
+            want.setdefault(k, None)
+    assert got == want
