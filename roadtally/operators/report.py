@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.classes import class_breaks, class_index
-from roadtally.functions.formatting import commune_label, marker_radius, share
+from roadtally.functions.formatting import (NOT_AVAILABLE, commune_label, fixed,
+                                            marker_radius, share, thousands)
 from roadtally.functions.geometry import geometry_json
 from roadtally.functions.numeric import hundredths, mean_hundredths_half_even
 from roadtally.functions.codes import is_month_folder
@@ -119,9 +120,24 @@ def commune_ranking(matched: DataFrame) -> DataFrame:
                           F.rank().over(_by_accidents_desc()).cast("int").alias("acc_rank"))
 
 
+def project_available(df: DataFrame, wanted=EXPORT_COLUMNS) -> DataFrame:
+    """The wanted columns that ``df`` has, in the wanted order."""
+    present = set(df.columns)
+    return df.select(*[c for c in wanted if c in present])
+
+
 def export_rows(matched: DataFrame, min_acc: int = 1) -> DataFrame:
     """The downloadable table: every row above the threshold, no geometry."""
-    return at_least(matched, min_acc).select(*EXPORT_COLUMNS)
+    return project_available(at_least(matched, min_acc), EXPORT_COLUMNS)
+
+
+def headline_text(totals: DataFrame) -> DataFrame:
+    """The headline figures as displayed: thousands separators, two decimals."""
+    return totals.select(
+        "mois",
+        *[thousands(F.col(c)).alias(f"{c}_text") for c in
+          ("total_accidents", "total_vehicules", "total_hommes", "total_femmes")],
+        F.coalesce(fixed(F.col("grav_moyenne"), 2), F.lit(NOT_AVAILABLE)).alias("grav_moyenne_text"))
 
 
 def month_breaks(matched: DataFrame, min_acc: int = 1) -> DataFrame:
@@ -216,4 +232,7 @@ def month_report(matched_full: DataFrame, month: str | None = None, min_acc: int
         F.when(F.col("centroid").isNotNull(), marker_radius(F.col("nbr_accidents"))).alias("radius"),
         _label(m).alias("label"), feature.alias("feature"),
         "total_accidents", "total_vehicules", "total_hommes", "total_femmes",
-        "month_grav_moyenne")
+        "month_grav_moyenne",
+        thousands(F.col("total_accidents")).alias("total_accidents_text"),
+        F.coalesce(fixed(F.col("month_grav_moyenne"), 2), F.lit(NOT_AVAILABLE))
+        .alias("month_grav_moyenne_text"))

@@ -112,13 +112,26 @@ def parse_count(c) -> F.Column:
     return F.trim(c).try_cast("decimal(38,10)").cast("long")
 
 
+def with_default_measures(rows: DataFrame) -> DataFrame:
+    """Add measure columns a summary file lacks: counts as 0, severity unknown.
+
+    Older summary revisions may omit some measures; reports then show zero
+    counts and an unknown mean instead of failing.
+    """
+    missing = {m: F.lit("0") for m in SUMMARY_MEASURES if m not in rows.columns}
+    if "grav_moyenne" not in rows.columns:
+        missing["grav_moyenne"] = F.lit(None).cast("string")
+    return rows.withColumns(missing) if missing else rows
+
+
 def typed_summary(text_rows: DataFrame) -> DataFrame:
     """Type summary rows as written: codes zero-padded, counts whole, mean double."""
+    text_rows = with_default_measures(text_rows)
     return text_rows.select(
         "mois",
         zero_pad(F.col("com_insee")).alias("com_insee"),
         *[parse_count(F.col(m)).alias(m) for m in SUMMARY_MEASURES],
-        F.trim("grav_moyenne").try_cast("double").alias("grav_moyenne"))
+        F.trim(F.col("grav_moyenne").cast("string")).try_cast("double").alias("grav_moyenne"))
 
 
 def read_summary(spark: SparkSession, root: str) -> DataFrame:

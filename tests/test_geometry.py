@@ -115,3 +115,22 @@ def test_zero_area_is_flagged(spark):
     rows = [("12345", "Flat", ("Polygon", "[[[0,0],[1,1],[2,2],[0,0]]]"))]
     b = boundary_features(spark.createDataFrame(rows, GEOM)).first()
     assert b["area"] == 0.0 and b["centroid"] is None
+
+
+def test_geojson_file_reader(spark, tmp_path):
+    from roadtally.sources.boundaries import read_geojson
+    # Two made-up features, one with a NULL geometry.
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"code": "1014", "nom": "Ambérieu"},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]]]}},
+        {"type": "Feature", "properties": {"code": "2A004", "nom": "Ajaccio"}, "geometry": None}]}
+    (tmp_path / "communes.geojson").write_text(json.dumps(doc), encoding="utf-8")
+    lines = "\n".join(json.dumps(f) for f in doc["features"])
+    (tmp_path / "lines.json").write_text(lines, encoding="utf-8")
+    for df in (read_geojson(spark, str(tmp_path / "communes.geojson")),
+               read_geojson(spark, str(tmp_path / "lines.json"), one_feature_per_line=True)):
+        got = {r["com_insee"]: (r["lon"], r["lat"]) for r in commune_centroids(df).collect()}
+        assert got == {"01014": (2.0, 2.0)}
+        rows = {r["code"]: r for r in df.collect()}
+        assert rows["2A004"]["geometry"] is None and rows["1014"]["nom"] == "Ambérieu"
+        assert json.loads(rows["1014"]["geometry"]["coordinates"]) == doc["features"][0]["geometry"]["coordinates"]

@@ -100,3 +100,9 @@ def test_label_text(spark):
     label = df.select(commune_label(*[F.col(c) for c in df.columns])).first()[0]
     assert label == ("Lyon<br>🟥 Accidents : 1234567<br>🚗 Véhicules : 3<br>"
                      "💀 Gravité moyenne : N/A<br>👨 Hommes : 1 (6.2%)<br>👩 Femmes : 15 (93.8%)")
+
+
+def test_thousands(spark):
+    from roadtally.functions.formatting import thousands
+    got = [r[0] for r in one_column(spark, [1234567, 0, 999, 1000], "long").select(thousands(F.col("v"))).collect()]
+    assert got == ["1,234,567", "0", "999", "1,000"]

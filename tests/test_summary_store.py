@@ -76,3 +76,16 @@ def test_counts_written_as_decimals_read_as_integers(spark, tmp_path):
     typed = summary_store.typed_summary(text).collect()
     assert tuple(typed[0]) == ("05", "01014", 12, 20, 3, 4, None)
     assert tuple(typed[1]) == ("05", "xx999", 0, 0, 0, 0, None)
+
+
+def test_summary_without_some_measures(spark):
+    from roadtally.operators.report import headline_text, headline_totals, project_available
+    text = spark.createDataFrame([("01", "1014", "3"), ("01", "75056", "1234567")],
+                                 "mois string, com_insee string, nbr_accidents string")
+    typed = summary_store.typed_summary(text)
+    rows = sorted(map(tuple, typed.collect()))
+    assert rows == [("01", "01014", 3, 0, 0, 0, None), ("01", "75056", 1234567, 0, 0, 0, None)]
+    matched = typed.withColumn("nom_commune", F.lit("x"))
+    heads = headline_text(headline_totals(matched)).first()
+    assert heads["total_accidents_text"] == "1,234,570" and heads["grav_moyenne_text"] == "N/A"
+    assert project_available(text.withColumn("extra", F.lit(1))).columns == ["mois", "com_insee", "nbr_accidents"]
