@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.codes import is_month_folder, month_label, month_number, zero_pad
+from roadtally.functions.codes import is_month_folder, month_label, month_number
 from roadtally.schemas import CARACT_COLUMNS, SUMMARY_MEASURES
 from roadtally.sources.summary_store import typed_summary
 
@@ -112,7 +112,3 @@ def summary_drift(summary_text: DataFrame, recomputed: DataFrame) -> DataFrame:
         cols += [f"pub_{s}", f"new_{s}"]
     return j.where(differs).select(*cols)
 
-
-def with_zero_pad(df: DataFrame, column: str) -> DataFrame:
-    """``df`` with ``column`` left-padded to five characters."""
-    return df.withColumn(column, zero_pad(F.col(column)))

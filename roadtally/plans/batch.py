@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.codes import month_label, month_number
+from roadtally.functions.codes import month_number
 from roadtally.operators.accidents import month_accident_ids, restrict_to_accidents
 from roadtally.operators.quality import quarantined_accidents
 from roadtally.operators.summary import commune_month_summary

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,9 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unused folder path under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    """A fresh folder path under the checkpoint root for one run.
+
+    Nothing is created here; the writers that use it create it.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
