@@ -134,3 +134,32 @@ def test_geojson_file_reader(spark, tmp_path):
         rows = {r["code"]: r for r in df.collect()}
         assert rows["2A004"]["geometry"] is None and rows["1014"]["nom"] == "Ambérieu"
         assert json.loads(rows["1014"]["geometry"]["coordinates"]) == doc["features"][0]["geometry"]["coordinates"]
+
+
+def test_boundary_defects_match_brute_force(spark, odd):
+    from collections import Counter
+
+    from roadtally.operators.quality import boundary_defects
+    communes = read_table(spark, odd, "communes")
+    rows = communes.collect()
+    codes = Counter(r["code"].zfill(5) for r in rows)
+    want = Counter()
+    for r in rows:
+        padded = r["code"].zfill(5)
+        g = r["geometry"]
+        if g is None:
+            want[(r["code"], r["nom"], padded, "null_geometry")] += 1
+        else:
+            coords = json.loads(g["coordinates"])
+            polygons = [coords] if g["type"] == "Polygon" else coords
+            area = sum((ring_moments(ring)[0] * (1 if i == 0 else -1)
+                        for poly in polygons for i, ring in enumerate(poly)), Fraction(0))
+            if area == 0:
+                want[(r["code"], r["nom"], padded, "zero_area")] += 1
+        if len(r["code"]) < 5:
+            want[(r["code"], r["nom"], padded, "unpadded_code")] += 1
+        if codes[padded] >= 2:
+            want[(r["code"], r["nom"], padded, "repeated_code")] += 1
+    got = Counter(tuple(r) for r in boundary_defects(boundary_features(communes)).collect())
+    assert got == want
+    assert {d for (_, _, _, d) in got} == {"null_geometry", "zero_area", "unpadded_code", "repeated_code"}
