@@ -19,14 +19,19 @@ from roadtally.sources import summary_store
 from roadtally.sources.tables import raw_tables
 
 
+SUMMARY_FOLDER = "mois"
+QUARANTINE_FOLDER = "quarantined_accidents"
+
+
 def run_summary_job(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
-                    store_root: str, quarantine_path: str | None = None) -> None:
-    """Write every month's summary under ``store_root`` and, when asked, the
-    quarantined accident rows as a Parquet table at ``quarantine_path``."""
+                    output_root: str) -> None:
+    """Write every month's summary under ``<output_root>/mois`` and, next to
+    it, the accident rows it leaves out as a Parquet table
+    ``<output_root>/quarantined_accidents``, so nothing is dropped silently."""
+    root = output_root.rstrip("/")
     summary = commune_month_summary(caract, vehicules, usagers)
-    summary_store.write_partitioned(summary, store_root)
-    if quarantine_path:
-        quarantined_accidents(caract).write.mode("append").parquet(quarantine_path)
+    summary_store.write_partitioned(summary, f"{root}/{SUMMARY_FOLDER}")
+    quarantined_accidents(caract).write.mode("append").parquet(f"{root}/{QUARANTINE_FOLDER}")
 
 
 def month_summary(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
@@ -58,20 +63,21 @@ def refresh_month(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
         summary_store.write_partitioned(rows, store_root)
 
 
-def commune_month_summary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch job into a fresh folder and read the month files back."""
+def _run_job(spark: SparkSession, tables_dir: str) -> str:
     t = raw_tables(spark, tables_dir, ("caract", "vehicules", "usagers"))
     work = new_work_dir(spark, "summary")
-    run_summary_job(t["caract"], t["vehicules"], t["usagers"], f"{work}/mois")
-    return summary_store.read_summary(spark, f"{work}/mois")
+    run_summary_job(t["caract"], t["vehicules"], t["usagers"], work)
+    return work
+
+
+def commune_month_summary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the batch job into a fresh folder and read the month files back."""
+    return summary_store.read_summary(spark, f"{_run_job(spark, tables_dir)}/{SUMMARY_FOLDER}")
 
 
 def quarantined_accident_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the accident rows the summary leaves out and read them back."""
-    caract = raw_tables(spark, tables_dir, ("caract",))["caract"]
-    path = f"{new_work_dir(spark, 'quarantine')}/quarantined_accidents"
-    quarantined_accidents(caract).write.parquet(path)
-    return spark.read.parquet(path)
+    """Run the batch job and read back the accident rows it set aside."""
+    return spark.read.parquet(f"{_run_job(spark, tables_dir)}/{QUARANTINE_FOLDER}")
 
 
 def month_summary_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,3 +76,23 @@ def test_month_scan_and_folders_fail_without_data(spark, sf001):
         rep.scan_month(summary, "99")
     with pytest.raises(rep.NoDataError):
         rep.month_folders(summary.where(F.col("mois") == "old"))
+
+
+def test_export_files_one_per_month_in_descending_order(spark, sf001, tmp_path):
+    import csv
+    import glob
+
+    from roadtally.sources.exports import write_exports
+    root = str(tmp_path / "export")
+    write_exports(rep.export_rows(jobs.month_matched_communes(spark, sf001)), root)
+    folders = sorted(glob.glob(f"{root}/mois=*"))
+    assert len(folders) == 12
+    for folder in folders:
+        parts = glob.glob(f"{folder}/*.csv")
+        assert len(parts) == 1
+        with open(parts[0], newline="", encoding="utf-8") as fh:
+            rows = list(csv.DictReader(fh))
+        assert list(rows[0]) == ["com_insee", "nom_commune", "nbr_accidents", "nbr_vehicules",
+                                 "nb_hommes", "nb_femmes", "grav_moyenne"]
+        counts = [int(r["nbr_accidents"]) for r in rows]
+        assert counts == sorted(counts, reverse=True)
