@@ -19,6 +19,18 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many initial
+# shuffle partitions that adaptive execution coalesces to ~256 MB each, input
+# splits of 256 MB, and broadcasts only below 64 MB of measured size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "roadtally", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults plus ``conf``."""

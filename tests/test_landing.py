@@ -54,6 +54,7 @@ def test_unknown_header_is_an_error(spark, tmp_path):
 
 
 def test_tokens_are_exact(spark, tmp_path):
+    # Commune cells made up for the test: every token plus near-misses.
     db = _db(spark, tmp_path)
     values = list(MISSING_TOKENS) + [" ", " -1", "n/A", "Null", "nan ", "-1", "0,0000000"]
     df = spark.createDataFrame([(v,) for v in values], "com string")

@@ -13,6 +13,8 @@ def _rows(columns, values):
 
 
 def edge_tables(spark):
+    # Accidents, vehicles and users made up for the test, each row covering
+    # one awkward case (repeats, NULL key, orphans, unpadded codes, odd months).
     acc = [
         ("a1", "01", "75101"), ("a2", "1", "75116"), ("a3", "01", "13001"),
         ("a4", "01", "13000"), ("a5", "01", "1305"), ("a6", "01", "1014"),

@@ -10,6 +10,8 @@ from roadtally.schemas import SUMMARY_SCHEMA
 from roadtally.sources import summary_store
 from roadtally.sources.tables import raw_tables, read_table
 
+# Summary rows made up for the test: a leading-zero code, a Corsican code,
+# an unknown mean and a negative mean.
 ROWS = [("01", "01014", 3, 5, 5, 4, 3.62), ("01", "2A004", 1, 1, 0, 1, None),
         ("02", "75056", 400, 700, 600, 280, 3.25), ("12", "97411", 2, 2, 1, 1, -1.0)]
 
