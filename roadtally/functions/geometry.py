@@ -28,31 +28,38 @@ def parse_polygons(geometry: Column) -> Column:
 
 
 def _ring_sums(ring: Column) -> Column:
-    """One pass of shoelace sums over a ring: struct(n, x0, y0, a2, sx, sy).
+    """One pass of shoelace sums over a ring: struct(n, x0, y0, s{a2, sx, sy}).
 
     Sums are taken relative to the ring's first point (x0, y0) for
     precision; each point pairs with the next and the last with the first,
     so open and closed rings give the same sums. ``a2`` is twice the signed
     area and (sx, sy) the first moments times six, both about (x0, y0).
+    The shifted ring is built once and bound to a lambda variable, so each
+    segment reads only its two points.
     """
     n = F.size(ring)
     first = F.try_element_at(ring, F.lit(1))
     x0 = F.try_element_at(first, F.lit(1))
     y0 = F.try_element_at(first, F.lit(2))
-    following = F.concat(F.slice(ring, 2, F.greatest(n - 1, F.lit(1))), F.slice(ring, 1, 1))
+    shifted = F.transform(ring, lambda p: F.array(p.getItem(0) - x0, p.getItem(1) - y0))
 
     def term(p, q):
-        px, py = p.getItem(0) - x0, p.getItem(1) - y0
-        qx, qy = q.getItem(0) - x0, q.getItem(1) - y0
+        px, py, qx, qy = p.getItem(0), p.getItem(1), q.getItem(0), q.getItem(1)
         cross = px * qy - qx * py
         return F.struct(cross.alias("c"), ((px + qx) * cross).alias("tx"),
                         ((py + qy) * cross).alias("ty"))
 
     zero = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"))
-    sums = F.aggregate(F.zip_with(ring, following, term), zero, lambda acc, t: F.struct(
-        (acc["a2"] + t["c"]).alias("a2"), (acc["sx"] + t["tx"]).alias("sx"),
-        (acc["sy"] + t["ty"]).alias("sy")))
-    return F.struct(n.alias("n"), x0.alias("x0"), y0.alias("y0"), sums.alias("s"))
+
+    def sums(pts):
+        following = F.concat(F.slice(pts, 2, F.greatest(F.size(pts) - 1, F.lit(1))),
+                             F.slice(pts, 1, 1))
+        return F.aggregate(F.zip_with(pts, following, term), zero, lambda acc, t: F.struct(
+            (acc["a2"] + t["c"]).alias("a2"), (acc["sx"] + t["tx"]).alias("sx"),
+            (acc["sy"] + t["ty"]).alias("sy")))
+
+    bound = F.try_element_at(F.transform(F.array(shifted), sums), F.lit(1))
+    return F.struct(n.alias("n"), x0.alias("x0"), y0.alias("y0"), bound.alias("s"))
 
 
 def _moments_of_ring(r: Column) -> tuple[Column, Column, Column]:
