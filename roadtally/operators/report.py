@@ -2,8 +2,11 @@
 
 Inputs are summary rows as text with their folder label in ``mois`` (the
 published files, or a store read by :mod:`roadtally.sources.summary_store`)
-and boundary rows from :func:`roadtally.sources.boundaries.boundary_features`.
-All months are handled at once: month is a column, never a driver loop.
+and boundary rows from :mod:`roadtally.sources.boundaries` (``boundary_rows``,
+or ``boundary_features`` where centroids are needed). All months are handled
+at once: month is a column, never a driver loop. Windows partition by month
+over commune-month rows, so a window group holds at most one month's
+communes, however many accidents there are.
 """
 
 from __future__ import annotations
