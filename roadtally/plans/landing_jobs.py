@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.session import new_work_dir
 from roadtally.sources.landing import land_tables
-from roadtally.sources.tables import read_table
+from roadtally.sources.tables import read_delimited, read_table
 
 LANDING_ORDER = ("vehicules", "usagers", "lieux", "caract")
 
@@ -48,3 +48,15 @@ def land_usagers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_lieux(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the road-location table and return the landed rows."""
     return _land_one(spark, tables_dir, "lieux")
+
+
+def land_files(spark: SparkSession, files: dict[str, str], database: str,
+               location_root: str | None = None) -> DataFrame:
+    """Land delivered ``;``-separated files, e.g. ``{"caract": ".../caract-2023.csv"}``.
+
+    Each file is read by its header with every column as text and appended
+    to the table of the same name in ``database`` (created when absent).
+    Returns one row per table with the rows appended.
+    """
+    sources = {name: read_delimited(spark, path) for name, path in files.items()}
+    return land_tables(spark, sources, database, location_root)

@@ -69,3 +69,25 @@ def test_null_report_laws(spark, odd):
         assert len(rep) == len(cols)
         for r in rep:
             assert 0 <= r["token_cells"] <= r["null_cells"] <= r["total_rows"]
+
+
+def test_land_files_from_delivered_csv(spark, tmp_path, odd):
+    from roadtally.plans.landing_jobs import land_files
+    # The odd tables written out as ';'-separated files with a header.
+    paths = {}
+    for name in ("caract", "lieux"):
+        folder = tmp_path / f"{name}-csv"
+        (read_table(spark, odd, name).write.option("header", True).option("sep", ";")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("quoteAll", True).csv(str(folder)))
+        paths[name] = str(folder)
+    db = _db(spark, tmp_path)
+    landed = {r["table_name"]: r["rows_landed"] for r in land_files(spark, paths, db).collect()}
+    for name in paths:
+        source = read_table(spark, odd, name)
+        assert landed[name] == source.count()
+        from roadtally.schemas import RAW_TABLES
+        from roadtally.sources.landing import align_to_layout
+        want = align_to_layout(source, RAW_TABLES[name])
+        got = spark.table(f"{db}.{name}")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
