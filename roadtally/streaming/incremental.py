@@ -1,0 +1,192 @@
+"""Incrementally maintained commune-month summary.
+
+Each micro-batch costs in proportion to its own rows, not to the history:
+
+1. The three file streams become one stream of accident events whose month
+   and commune code are computed by native expressions.
+2. A stateful step keyed by accident number (``applyInPandasWithState``)
+   keeps, per accident, its usable accident rows (as (month, commune) ->
+   row count) and its children's vehicle, men and women counts and text-max
+   severity. For every accident that changed it emits the change of its
+   contribution to each commune-month: rows, accidents, vehicles, men,
+   women, severity sum and severity count.
+3. ``foreachBatch`` sums the changes per commune-month and merges them into
+   an accumulator store partitioned by month, touching only the months that
+   changed. Each month folder records the last batch applied to it, so a
+   replayed batch is never applied twice.
+
+A child arriving before its accident is held in the accident's state; when
+the accident arrives its full contribution is emitted. The summary is read
+from the accumulators: the mean severity is the severity sum over its count,
+rounded half to even.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from roadtally.functions.codes import CITY_RULES, commune_insee, month_label, month_number
+from roadtally.functions.numeric import round_half_even
+from roadtally.operators.accidents import MEN, WOMEN
+from roadtally.sources import files
+from roadtally.streaming.summary import ACCIDENT, USER, VEHICLE, accident_event_stream
+
+STATE_SCHEMA = ("months array<string>, communes array<string>, row_counts array<bigint>, "
+                "veh bigint, men bigint, women bigint, grav_max string")
+CHANGE_COLUMNS = ("rows", "accidents", "vehicles", "men", "women", "sev_sum", "sev_count")
+CHANGE_SCHEMA = ("mois string, com_insee string, rows bigint, accidents bigint, vehicles bigint, "
+                 "men bigint, women bigint, sev_sum double, sev_count bigint")
+ACCUMULATOR_SCHEMA = CHANGE_SCHEMA + ", batch_id bigint"
+
+
+def normalised_events(events: DataFrame, rules=CITY_RULES) -> DataFrame:
+    """Events with two-digit month and commune code for usable accident rows."""
+    m = month_number(F.col("mois"))
+    usable = (F.col("source") == ACCIDENT) & F.col("com").isNotNull() & m.between(1, 12)
+    return events.select(
+        "num_acc", "source",
+        F.when(usable, month_label(m)).alias("month"),
+        F.when(usable, commune_insee(F.col("com"), rules)).alias("com_insee"),
+        "sexe", "grav")
+
+
+def _severity(grav):
+    if grav is None:
+        return None
+    try:
+        return float(grav.strip())
+    except ValueError:
+        return None
+
+
+def _contributions(has_key: bool, versions: dict, veh: int, men: int, women: int,
+                   grav_max) -> dict:
+    sev = _severity(grav_max) if has_key else None
+    out = {}
+    for version, n in versions.items():
+        out[version] = (n, n if has_key else 0, n * veh, n * men, n * women,
+                        n * sev if sev is not None else 0.0, n if sev is not None else 0)
+    return out
+
+
+def update_accident(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one accident's new events into its state; emit contribution changes.
+
+    A group holds one accident's few rows, so plain loops over the column
+    values are cheaper here than DataFrame operations.
+    """
+    has_key = key[0] is not None
+    if state.exists:
+        months, communes, counts, veh, men, women, grav_max = state.get
+        versions = {(m, c): int(n) for m, c, n in zip(months, communes, counts)}
+    else:
+        versions, veh, men, women, grav_max = {}, 0, 0, 0, None
+    before = _contributions(has_key, versions, veh, men, women, grav_max)
+    for pdf in batches:
+        for source, month, code, sexe, grav in zip(
+                pdf["source"].tolist(), pdf["month"].tolist(), pdf["com_insee"].tolist(),
+                pdf["sexe"].tolist(), pdf["grav"].tolist()):
+            if source == ACCIDENT:
+                if isinstance(month, str):
+                    versions[(month, code)] = versions.get((month, code), 0) + 1
+            elif not has_key:
+                continue
+            elif source == VEHICLE:
+                veh += 1
+            else:
+                men += sexe == MEN
+                women += sexe == WOMEN
+                if isinstance(grav, str) and (grav_max is None or grav > grav_max):
+                    grav_max = grav
+    state.update(([m for m, _ in versions], [c for _, c in versions], list(versions.values()),
+                  int(veh), int(men), int(women), grav_max))
+    after = _contributions(has_key, versions, veh, men, women, grav_max)
+    rows = []
+    for version, contribution in after.items():
+        old = before.get(version, (0, 0, 0, 0, 0, 0.0, 0))
+        change = tuple(a - b for a, b in zip(contribution, old))
+        if any(change):
+            rows.append(version + change)
+    yield pd.DataFrame(rows, columns=["mois", "com_insee", *CHANGE_COLUMNS])
+
+
+class AccumulatorMerge:
+    """foreachBatch step: add a batch's changes to the per-month accumulators."""
+
+    def __init__(self, store_root: str):
+        self.store_root = store_root.rstrip("/")
+
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        summed = changes.groupBy("mois", "com_insee").agg(
+            *[F.sum(c).alias(c) for c in CHANGE_COLUMNS]).persist()
+        try:
+            # At most twelve month labels: a bounded set read once.
+            months = sorted(r["mois"] for r in summed.select("mois").distinct().collect())
+            if not months:
+                return
+            if files.exists(spark, self.store_root):
+                current = (spark.read.schema(ACCUMULATOR_SCHEMA).parquet(self.store_root)
+                           .where(F.col("mois").isin(months)))
+            else:
+                current = spark.createDataFrame([], ACCUMULATOR_SCHEMA)
+            applied = {r["mois"] for r in current.where(F.col("batch_id") >= batch_id)
+                       .select("mois").distinct().collect()}
+            pending = [m for m in months if m not in applied]
+            if not pending:
+                return
+            cur = current.where(F.col("mois").isin(pending)).drop("batch_id")
+            new = summed.where(F.col("mois").isin(pending))
+            merged = (cur.unionByName(new).groupBy("mois", "com_insee")
+                      .agg(*[F.sum(c).alias(c) for c in CHANGE_COLUMNS])
+                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
+            # The merged months are first written as a table of their own (a
+            # hidden folder of this attempt), so the overwrite below never
+            # reads its own output.
+            staged = f"{self.store_root}/_merge-{batch_id}-{uuid.uuid4().hex}"
+            merged.write.parquet(staged)
+            (spark.read.parquet(staged).repartition("mois").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("mois")
+             .parquet(self.store_root))
+            files.delete_own(spark, staged)
+        finally:
+            summed.unpersist()
+
+
+def start_incremental_summary(spark: SparkSession, caract_dir: str, vehicules_dir: str,
+                              usagers_dir: str, work_root: str, fmt: str = "parquet",
+                              available_now: bool = True) -> StreamingQuery:
+    """Start maintaining ``<work_root>/accumulators`` from the arriving folders.
+
+    ``<work_root>/checkpoint`` keeps the stream's offsets and per-accident state.
+    """
+    root = work_root.rstrip("/")
+    events = normalised_events(accident_event_stream(spark, caract_dir, vehicules_dir,
+                                                     usagers_dir, fmt))
+    changes = events.groupBy("num_acc").applyInPandasWithState(
+        update_accident, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = (changes.writeStream.foreachBatch(AccumulatorMerge(f"{root}/accumulators"))
+              .option("checkpointLocation", f"{root}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
+
+
+def read_incremental_summary(spark: SparkSession, work_root: str) -> DataFrame:
+    """The commune-month summary from the accumulators."""
+    acc = spark.read.schema(ACCUMULATOR_SCHEMA).parquet(f"{work_root.rstrip('/')}/accumulators")
+    return acc.where(F.col("rows") > 0).select(
+        "mois", "com_insee",
+        F.col("accidents").alias("nbr_accidents"),
+        F.col("vehicles").alias("nbr_vehicules"),
+        F.col("men").alias("nb_hommes"),
+        F.col("women").alias("nb_femmes"),
+        F.when(F.col("sev_count") > 0,
+               round_half_even(F.col("sev_sum") / F.col("sev_count"))).alias("grav_moyenne"))

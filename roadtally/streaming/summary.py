@@ -1,4 +1,9 @@
-"""Keep the commune-month summary current while raw files keep arriving.
+"""Keep the commune-month summary current by recomputing touched months.
+
+This is the rebuild-friendly variant: each batch recomputes whole months, so
+its cost follows the size of the touched months (month labels pool every
+year), which suits backfills and bulk arrivals. For a long-running feed use
+:mod:`roadtally.streaming.incremental`, whose cost follows the batch.
 
 Accident, vehicle and user files arrive in any order; a child may come
 before or long after its accident. One streaming query reads all three as

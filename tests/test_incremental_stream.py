@@ -1,0 +1,58 @@
+"""The incrementally maintained summary equals the batch summary."""
+
+import os
+
+from roadtally.operators.summary import commune_month_summary
+from roadtally.sources.tables import raw_tables, read_table
+from roadtally.streaming.incremental import (read_incremental_summary,
+                                             start_incremental_summary)
+
+
+def _split_into_files(df, folder, parts):
+    df.repartition(parts).write.parquet(str(folder))
+    return sorted(str(folder / n) for n in os.listdir(folder) if n.endswith(".parquet"))
+
+
+def _deliver(paths, inbox):
+    os.makedirs(inbox, exist_ok=True)
+    for p in paths:
+        os.rename(p, os.path.join(inbox, os.path.basename(p)))
+
+
+def test_incremental_summary_with_late_and_early_children(spark, tmp_path, odd):
+    t = raw_tables(spark, odd)
+    staged = {n: _split_into_files(read_table(spark, odd, n), tmp_path / "arrivals" / n, 3)
+              for n in ("caract", "vehicules", "usagers")}
+    inbox = {n: str(tmp_path / "inbox" / n) for n in staged}
+    for folder in inbox.values():
+        os.makedirs(folder, exist_ok=True)
+    state = str(tmp_path / "state")
+    waves = [
+        {"vehicules": staged["vehicules"][:2], "usagers": staged["usagers"][:1], "caract": []},
+        {"vehicules": [], "usagers": [], "caract": staged["caract"][:2]},
+        {"vehicules": staged["vehicules"][2:], "usagers": staged["usagers"][1:],
+         "caract": staged["caract"][2:]},
+    ]
+    for wave in waves:
+        for n, paths in wave.items():
+            _deliver(paths, inbox[n])
+        start_incremental_summary(spark, inbox["caract"], inbox["vehicules"], inbox["usagers"],
+                                  state).awaitTermination()
+    want = commune_month_summary(t["caract"], t["vehicules"], t["usagers"])
+    got = read_incremental_summary(spark, state)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_batch_is_applied_once(spark, tmp_path):
+    from roadtally.streaming.incremental import ACCUMULATOR_SCHEMA, CHANGE_SCHEMA, AccumulatorMerge
+    # Contribution changes made up for the test.
+    changes = spark.createDataFrame(
+        [("01", "75056", 2, 2, 3, 1, 1, 7.0, 2), ("02", "01014", 1, 1, 0, 0, 1, 4.0, 1)],
+        CHANGE_SCHEMA)
+    merge = AccumulatorMerge(str(tmp_path / "acc"))
+    merge(changes, 0)
+    merge(changes, 0)
+    merge(changes.where("mois = '01'"), 1)
+    got = {r["mois"]: (r["rows"], r["sev_sum"], r["batch_id"]) for r in
+           spark.read.schema(ACCUMULATOR_SCHEMA).parquet(str(tmp_path / "acc")).collect()}
+    assert got == {"01": (4, 14.0, 1), "02": (1, 4.0, 0)}
