@@ -23,10 +23,12 @@ rounded half to even.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -167,6 +169,9 @@ def start_incremental_summary(spark: SparkSession, caract_dir: str, vehicules_di
 
     ``<work_root>/checkpoint`` keeps the stream's offsets and per-accident state.
     """
+    # The per-accident step runs in Python workers; shipping this module's
+    # functions by value means executors need no installed copy of the library.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     root = work_root.rstrip("/")
     events = normalised_events(accident_event_stream(spark, caract_dir, vehicules_dir,
                                                      usagers_dir, fmt))
