@@ -1,6 +1,9 @@
-"""Incrementally maintained commune-month summary.
+"""Incrementally maintained commune-month summary, for small frequent batches.
 
-Each micro-batch costs in proportion to its own rows, not to the history:
+Each micro-batch costs in proportion to its own rows, not to the history.
+The per-accident step runs in Python (about half a millisecond per touched
+accident), so a bulk load of the whole history is much faster through
+:mod:`roadtally.streaming.summary` or the batch job. Steps:
 
 1. The three file streams become one stream of accident events whose month
    and commune code are computed by native expressions.

@@ -1,9 +1,11 @@
 """Keep the commune-month summary current by recomputing touched months.
 
-This is the rebuild-friendly variant: each batch recomputes whole months, so
-its cost follows the size of the touched months (month labels pool every
-year), which suits backfills and bulk arrivals. For a long-running feed use
-:mod:`roadtally.streaming.incremental`, whose cost follows the batch.
+Each batch recomputes whole months from the landed narrow columns, so its
+cost follows the size of the touched months (month labels pool every year)
+read as a few narrow columns, spread over the cluster. It handles bulk
+arrivals and backfills at native speed. For feeds of many small, frequent
+batches, :mod:`roadtally.streaming.incremental` costs per batch only what
+the batch touches, at a fixed Python cost per accident.
 
 Accident, vehicle and user files arrive in any order; a child may come
 before or long after its accident. One streaming query reads all three as
