@@ -8,6 +8,9 @@ same file twice doubles its rows, as a plain loader would.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +73,11 @@ def land(spark: SparkSession, source: DataFrame, table: str, columns,
     leaves no rows behind.
     """
     create_table(spark, table, columns, location)
-    seen = Observation(f"landed_{table.replace('.', '_')}")
+    return _append(source, table, columns)
+
+
+def _append(source: DataFrame, table: str, columns) -> int:
+    seen = Observation(f"landed_{table.replace('.', '_')}_{uuid.uuid4().hex[:8]}")
     rows = align_to_layout(source, columns).observe(seen, F.count(F.lit(1)).alias("rows"))
     rows.write.insertInto(table)
     return int(seen.get["rows"])
@@ -87,8 +94,14 @@ def land_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
     layouts = layouts or RAW_TABLES
     where = f" LOCATION '{location_root}/{database}.db'" if location_root else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    landed = [(name, land(spark, df, f"{database}.{name}", layouts[name]))
-              for name, df in sources.items()]
+    for name in sources:
+        create_table(spark, f"{database}.{name}", layouts[name])
+    # The tables are independent, so their appends run as concurrent Spark
+    # jobs; a small table then does not leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=max(len(sources), 1)) as pool:
+        counts = {name: pool.submit(_append, df, f"{database}.{name}", layouts[name])
+                  for name, df in sources.items()}
+        landed = [(name, counts[name].result()) for name in sources]
     return spark.createDataFrame(landed, "table_name string, rows_landed bigint")
 
 
