@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.schemas import RAW_TABLES
+from roadtally.sources.tables import header_name
 
 # Cell texts that mean "missing" in the delivered files: the empty field and
 # the eighteen spellings pandas' CSV reader treats as NaN by default. Matching
@@ -41,10 +42,11 @@ def blank_tokens(c: Column) -> Column:
 def align_to_layout(source: DataFrame, columns) -> DataFrame:
     """Source rows in the table's column order, tokens turned into NULL.
 
-    Headers are matched after trimming spaces, without regard to case; an
-    unknown header is an error and an absent column lands as NULL.
+    Headers are matched after trimming spaces and a byte-order mark, without
+    regard to case; an unknown header is an error and an absent column lands
+    as NULL.
     """
-    by_name = {c.strip().lower(): c for c in source.columns}
+    by_name = {header_name(c): c for c in source.columns}
     unknown = sorted(set(by_name) - set(columns))
     if unknown:
         raise UnknownColumnError(f"unknown columns {unknown}")
@@ -111,7 +113,7 @@ def null_report(source: DataFrame, table_name: str, columns) -> DataFrame:
     One aggregation pass over the source computes every column's counts;
     the wide row is then unpivoted.
     """
-    aligned = {c.strip().lower(): c for c in source.columns}
+    aligned = {header_name(c): c for c in source.columns}
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     for i, c in enumerate(columns):
         if c in aligned:

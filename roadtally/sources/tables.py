@@ -13,13 +13,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def header_name(name: str) -> str:
+    """A column name as matched: no byte-order mark, no outer spaces, lower case."""
+    return name.lstrip("\ufeff").strip().lower()
+
+
 def normalise_headers(df: DataFrame) -> DataFrame:
-    """Strip spaces from column names and fold them to lower case.
+    """Strip spaces (and a leading byte-order mark) from column names and fold
+    them to lower case.
 
     Only names change, never values; files name the key 'Num_Acc' or
     ' Num_Acc' and the library calls it 'num_acc'.
     """
-    return df.toDF(*[c.strip().lower() for c in df.columns])
+    return df.toDF(*[header_name(c) for c in df.columns])
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:

@@ -91,3 +91,15 @@ def test_land_files_from_delivered_csv(spark, tmp_path, odd):
         want = align_to_layout(source, RAW_TABLES[name])
         got = spark.table(f"{db}.{name}")
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_byte_order_mark_in_first_header(spark, tmp_path):
+    # A made-up two-row file saved with a UTF-8 byte-order mark.
+    path = tmp_path / "lieux.csv"
+    path.write_text("﻿Num_Acc;catr;vma\n2023000000001;3;50\n2023000000002;1;#ERREUR\n",
+                    encoding="utf-8")
+    from roadtally.schemas import LIEUX_COLUMNS
+    db = _db(spark, tmp_path)
+    assert land(spark, read_delimited(spark, str(path)), f"{db}.lieux", LIEUX_COLUMNS) == 2
+    got = sorted(tuple(r) for r in spark.table(f"{db}.lieux").select("num_acc", "vma").collect())
+    assert got == [("2023000000001", "50"), ("2023000000002", "#ERREUR")]
