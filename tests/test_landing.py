@@ -96,7 +96,7 @@ def test_land_files_from_delivered_csv(spark, tmp_path, odd):
 def test_byte_order_mark_in_first_header(spark, tmp_path):
     # A made-up two-row file saved with a UTF-8 byte-order mark.
     path = tmp_path / "lieux.csv"
-    path.write_text("﻿Num_Acc;catr;vma\n2023000000001;3;50\n2023000000002;1;#ERREUR\n",
+    path.write_text("\ufeffNum_Acc;catr;vma\n2023000000001;3;50\n2023000000002;1;#ERREUR\n",
                     encoding="utf-8")
     from roadtally.schemas import LIEUX_COLUMNS
     db = _db(spark, tmp_path)
