@@ -96,3 +96,22 @@ def test_export_files_one_per_month_in_descending_order(spark, sf001, tmp_path):
                                  "nb_hommes", "nb_femmes", "grav_moyenne"]
         counts = [int(r["nbr_accidents"]) for r in rows]
         assert counts == sorted(counts, reverse=True)
+
+
+def test_geojson_layer_files_are_feature_collections(spark, odd, tmp_path):
+    import glob
+
+    from roadtally.sources.exports import write_geojson_layers
+    layer = jobs.month_geojson_layer(spark, odd)
+    root = str(tmp_path / "layers")
+    write_geojson_layers(layer, root)
+    counts = {r["mois"]: r["n"] for r in layer.groupBy("mois").agg(F.count("*").alias("n")).collect()}
+    folders = sorted(glob.glob(f"{root}/mois=*"))
+    assert len(folders) == len(counts)
+    for folder in folders:
+        parts = [p for p in glob.glob(f"{folder}/part-*") if not p.endswith(".crc")]
+        assert len(parts) == 1
+        doc = json.loads(open(parts[0], encoding="utf-8").read())
+        assert doc["type"] == "FeatureCollection"
+        assert len(doc["features"]) == counts[folder.split("mois=")[1]]
+        assert all(f["type"] == "Feature" for f in doc["features"])
