@@ -29,14 +29,15 @@ def quarantined_accidents(caract: DataFrame) -> DataFrame:
 def orphan_child_rows(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame) -> DataFrame:
     """Child rows whose ``num_acc`` is NULL or matches no accident row.
 
-    Children are first reduced to one row per (source, key), so the
-    anti-join compares keys rather than raw rows; a NULL key never matches
-    and so always counts as orphan.
+    Children are first reduced to one row per (source, key) and accident
+    keys to distinct keys (both partially aggregated on the join key), so
+    the anti-join compares keys rather than raw rows; a NULL key never
+    matches and so always counts as orphan.
     """
     kids = (vehicules.select(F.lit("vehicules").alias("source"), "num_acc")
             .unionByName(usagers.select(F.lit("usagers").alias("source"), "num_acc"))
             .groupBy("source", "num_acc").agg(F.count(F.lit(1)).alias("orphan_rows")))
-    keys = caract.select("num_acc").where(F.col("num_acc").isNotNull())
+    keys = caract.select("num_acc").where(F.col("num_acc").isNotNull()).distinct()
     return kids.join(keys, "num_acc", "left_anti").select("source", "num_acc", "orphan_rows")
 
 
