@@ -106,3 +106,56 @@ def test_thousands(spark):
     from roadtally.functions.formatting import thousands
     got = [r[0] for r in one_column(spark, [1234567, 0, 999, 1000], "long").select(thousands(F.col("v"))).collect()]
     assert got == ["1,234,567", "0", "999", "1,000"]
+
+
+def _python_code_rule(com):
+    c = com[:5]
+    if c.startswith("75"):
+        return "75056"
+    if c.startswith("69") and c != "69000":
+        return "69123"
+    if c.startswith("13") and c != "13000":
+        return "13055"
+    return c.zfill(5)
+
+
+def test_code_rule_matches_plain_python_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789AB -+é€") + ["𝄞"])
+    codes = st.lists(st.text(alphabet, max_size=8), min_size=1, max_size=300)
+
+    @settings(max_examples=15, deadline=None)
+    @given(codes)
+    def check(values):
+        got = [r[0] for r in one_column(spark, values, "string")
+               .select(commune_insee(F.col("v"))).collect()]
+        assert got == [_python_code_rule(v) for v in values]
+
+    check()
+
+
+def test_month_validity_matches_plain_python_on_random_text(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from roadtally.functions.codes import valid_month
+
+    def python_rule(s):
+        t = s.strip(" ")
+        return bool(re.fullmatch(r"[+-]?[0-9]+", t)) and 1 <= int(t) <= 12
+
+    alphabet = st.sampled_from(list("0123456789 +-.aN/\t"))
+    months = st.lists(st.text(alphabet, max_size=6), min_size=1, max_size=300)
+
+    @settings(max_examples=15, deadline=None)
+    @given(months)
+    def check(values):
+        got = [r[0] for r in one_column(spark, values, "string")
+               .select(valid_month(F.col("v"))).collect()]
+        assert got == [python_rule(v) for v in values]
+
+    check()
