@@ -159,3 +159,26 @@ def test_month_validity_matches_plain_python_on_random_text(spark):
         assert got == [python_rule(v) for v in values]
 
     check()
+
+
+def test_text_order_key_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from roadtally.functions.textorder import PREFIX_BYTES, text_of_key, text_order_key
+
+    alphabet = st.sampled_from(list("\x00 -0129Aaz~é€") + ["𝄞"])
+    values = st.lists(st.text(alphabet, max_size=4).filter(
+        lambda s: len(s.encode()) <= PREFIX_BYTES), min_size=2, max_size=200)
+
+    @settings(max_examples=15, deadline=None)
+    @given(values)
+    def check(texts):
+        rows = (one_column(spark, texts, "string")
+                .select("v", text_order_key(F.col("v")).alias("k"))
+                .select("v", "k", text_of_key(F.col("k")).alias("back")).collect())
+        assert all(r["back"] == r["v"] for r in rows)
+        by_key = [r["v"] for r in sorted(rows, key=lambda r: r["k"])]
+        assert [v.encode() for v in by_key] == sorted(v.encode() for v in texts)
+
+    check()
