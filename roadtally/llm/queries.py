@@ -7,10 +7,10 @@ checksums that are cheap to store and to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.llm import packing, sharding, token_files
+from roadtally.llm import decontamination, language, packing, sharding, token_files
 from roadtally.llm.encoding import read_tokenizer, tokenizer_file
 from roadtally.session import new_work_dir
 from roadtally.sources.tables import read_table
@@ -50,3 +50,27 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (found.join(token_files.file_starts(spark, folder), "name")
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens",
                     "ids_crc32"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in passages of the benchmark."""
+    hits = decontamination.benchmark_hits(spark, read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit",
+                       F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                       (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _fold(parts: int) -> Column:
+    """A fixed part of the documents by the checksum of their id, for held-out tests."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of each document, a quarter being held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _fold(4) == 2
+    model = language.fit_language_model(docs.where(~held_out))
+    return language.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
