@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.llm import decontamination, language, packing, sharding, token_files
+from roadtally.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    packing,
+    sharding,
+    token_files,
+)
 from roadtally.llm.encoding import read_tokenizer, tokenizer_file
 from roadtally.session import new_work_dir
 from roadtally.sources.tables import read_table
@@ -74,3 +81,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     return language.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint next to that of a half-replaced copy."""
+    return fingerprints.fingerprint_edits(spark, read_table(spark, tables_dir, "documents"))
