@@ -14,6 +14,7 @@ from roadtally.llm import (
     decontamination,
     fingerprints,
     language,
+    markov,
     packing,
     sharding,
     token_files,
@@ -86,3 +87,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint next to that of a half-replaced copy."""
     return fingerprints.fingerprint_edits(spark, read_table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under the language model, a tenth being held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    return markov.score_documents(spark, docs, _fold(10) == 0).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
