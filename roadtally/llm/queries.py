@@ -15,6 +15,7 @@ from roadtally.llm import (
     fingerprints,
     language,
     markov,
+    near_duplicates,
     packing,
     sharding,
     token_files,
@@ -94,3 +95,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return markov.score_documents(spark, docs, _fold(10) == 0).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
