@@ -17,6 +17,8 @@ from roadtally.llm import (
     markov,
     near_duplicates,
     packing,
+    page_text,
+    repeated_passages,
     sharding,
     token_files,
 )
@@ -100,3 +102,15 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the passages that another document keeps."""
+    return repeated_passages.cut_repeated_passages(
+        spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    found = page_text.extract_articles(spark, read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -51,6 +51,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each of several spans, none empty, in order and apart."""
+    sizes = ends - starts
+    heads = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(heads, sizes)
+    codes = _CODES[(place % _PLACES) * 256 + data[place + np.repeat(starts, sizes)]]
+    if sizes.max() > _PLACES:
+        codes *= (2 * (place // _PLACES) + 1).astype(np.uint64)
+    return mixed(np.add.reduceat(codes, heads) + sizes.astype(np.uint64))
+
+
 def hashed_words(texts: list[str]) -> Words:
     """The words of a list of texts, in order."""
     parts = [t.encode() for t in texts]
@@ -62,15 +73,7 @@ def hashed_words(texts: list[str]) -> Words:
     bounds = np.searchsorted(starts, firsts)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, bounds, data)
-    sizes = ends - starts
-    at = np.flatnonzero(inside)
-    heads = np.cumsum(sizes) - sizes
-    place = np.arange(len(at)) - np.repeat(heads, sizes)
-    codes = _CODES[(place % _PLACES) * 256 + data[at]]
-    if sizes.max() > _PLACES:
-        codes *= (2 * (place // _PLACES) + 1).astype(np.uint64)
-    return Words(mixed(np.add.reduceat(codes, heads) + sizes.astype(np.uint64)),
-                 starts, ends, bounds, data)
+    return Words(span_hashes(data, starts, ends), starts, ends, bounds, data)
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
