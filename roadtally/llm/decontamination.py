@@ -41,12 +41,12 @@ def _window_words(data: bytes, starts: np.ndarray, ends: np.ndarray, at: int, si
                                                        strict=True))
 
 
-def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS,
+def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS, short_items: bool = True,
                       id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """The benchmark's windows: item (as text), size, words, and their fingerprint.
 
-    An item shorter than ``window`` words is one window; one without words, or
-    with a null text, has none.
+    An item shorter than ``window`` words is one window, or none if
+    ``short_items`` is false; one without words, or with a null text, has none.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,7 +56,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS,
                 words = hashed_words([text])
                 n = len(words.hashes)
                 size, data = min(n, window), words.data.tobytes()
-                if size:
+                if size == window or (size and short_items):
                     marks = fingerprints(words.hashes, size).view(np.int64)
                     rows += [(item, size, _window_words(data, words.starts, words.ends, i, size),
                               int(marks[i])) for i in range(n - size + 1)]
@@ -80,8 +80,9 @@ def _filter_words(windows: DataFrame, bits: int) -> np.ndarray:
 
 
 def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
-                   window: int = WINDOW_WORDS, id_column: str = "doc_id",
-                   text_column: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+                   window: int = WINDOW_WORDS, short_items: bool = True,
+                   id_column: str = "doc_id", text_column: str = "text",
+                   filter_bits: int = FILTER_BITS) -> DataFrame:
     """For every document: the id column, n_words, n_hit and items.
 
     n_hit counts the words inside any benchmark window that occurs in the
@@ -90,7 +91,7 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     texts have no words.
     """
     path = new_work_dir(spark, "benchmark-windows")
-    benchmark_windows(benchmark, window).write.parquet(path)
+    benchmark_windows(benchmark, window, short_items).write.parquet(path)
     windows = spark.read.parquet(path)
     wanted = _filter_words(windows, filter_bits)
     # At most ``window`` values.

@@ -32,6 +32,7 @@ WORD_CLASSES, ENDING_CLASSES = 1 << 16, 1 << 10
 CLASSES = WORD_CLASSES + ENDING_CLASSES
 END = "\n"  # stands for the end of a text; no word holds a line break
 PRIOR = 0.1
+SMOOTHING = 1000  # tokens of the overall mixture that every state is given
 # Tokens whose recursions run side by side, and documents that may seed a state.
 BATCH_TOKENS = 400_000
 SEED_DOCS = 200
@@ -117,7 +118,7 @@ class Corpus(NamedTuple):
 
     texts: DataFrame
     train_tokens: int
-    class_tokens: np.ndarray
+    class_shares: np.ndarray
 
 
 def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
@@ -200,10 +201,10 @@ def prepare_corpus(spark: SparkSession, docs: DataFrame, held_out: Column,
      .write.option("compression", "zstd").parquet(counted_path))
     counted = spark.read.parquet(counted_path)
     # At most CLASSES rows.
-    shares = (counted.where("first AND c > 0").groupBy("class")
+    totals = (counted.where("first AND c > 0").groupBy("class")
               .agg(F.sum("c").alias("tokens"), F.count("*").alias("words")).collect())
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in shares:
+    for r in totals:
         tokens[r["class"]], distinct[r["class"]] = r["tokens"], r["words"]
     base = total + PRIOR * (distinct.sum() + 1)
     in_class = tokens + PRIOR * (distinct + 1)
@@ -230,12 +231,15 @@ def prepare_corpus(spark: SparkSession, docs: DataFrame, held_out: Column,
      .applyInPandas(classify, "key string, held_out boolean, n_tokens long, n_known long, "
                               "base_score double, word_score double, classes binary")
      .write.option("compression", "zstd").parquet(texts_path))
-    return Corpus(spark.read.parquet(texts_path), int(total), tokens)
+    # What unseen words may take is spread over the classes they can fall into.
+    shares = tokens + PRIOR * distinct
+    shares[WORD_CLASSES:] += PRIOR / ENDING_CLASSES
+    return Corpus(spark.read.parquet(texts_path), int(total), shares / shares.sum())
 
 
 def _first_model(corpus: Corpus, states: int) -> MarkovModel:
     """States seeded by documents that differ most, out of ``SEED_DOCS`` at most."""
-    overall = (corpus.class_tokens + PRIOR) / (corpus.class_tokens + PRIOR).sum()
+    overall = corpus.class_shares
     rows = (corpus.texts.where("NOT held_out").select("classes", F.xxhash64("key").alias("place"))
             .orderBy("place", "classes").limit(SEED_DOCS).collect())
     seen = np.array([np.bincount(np.frombuffer(r["classes"], np.int32), minlength=CLASSES)
@@ -257,7 +261,6 @@ def train(corpus: Corpus, states: int = STATES, passes: int = PASSES) -> MarkovM
     """Baum-Welch over every training document, ``passes`` times."""
     model = _first_model(corpus, states)
     texts = corpus.texts.where("NOT held_out").select("classes")
-    overall = (corpus.class_tokens + PRIOR) / (corpus.class_tokens + PRIOR).sum()
     for _ in range(passes):
 
         def expect(batches: Iterator[pd.DataFrame],
@@ -276,7 +279,7 @@ def train(corpus: Corpus, states: int = STATES, passes: int = PASSES) -> MarkovM
                 .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
         table = np.zeros((CLASSES + states + 1, states))
         table[sums["row"].to_numpy(int)] = sums[columns].to_numpy()
-        emits = table[:CLASSES] + overall[:, None] * (PRIOR * CLASSES)
+        emits = table[:CLASSES] + SMOOTHING * corpus.class_shares[:, None]
         moves, start = table[CLASSES:-1] + PRIOR, table[-1] + PRIOR
         model = MarkovModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True),
                             emits / emits.sum(axis=0))

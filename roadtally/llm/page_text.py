@@ -111,8 +111,8 @@ def _digest(mark: str) -> int:
 def article_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The blocks of a page's article, joined by line breaks.
 
-    Texts of the template are left out. A page without an article element is
-    read as a whole, without its furniture.
+    A page without an article element is read as a whole, without its furniture
+    and without the texts of the template, so that its slots remain.
     """
     tokens = page_tokens(page)
     ends = _ends(tokens, template)
@@ -129,7 +129,8 @@ def article_text(page: str, template: frozenset[int] = frozenset()) -> str:
             elif not main[i] and (t.name == "header" or t.names & HEADER_NAMES) and (
                     t.name not in ("html", "body")):
                 skip[i:ends[i] + 1] = True
-    if not (main & ~skip).any():
+    slots_only = not (main & ~skip).any()
+    if slots_only:
         main[:] = True
     blocks, parts = [], []
 
@@ -145,7 +146,8 @@ def article_text(page: str, template: frozenset[int] = frozenset()) -> str:
                 close()
             elif t.name == "br":
                 parts.append(" ")
-        elif main[i] and not skip[i] and not (template and t.mark and _digest(t.mark) in template):
+        elif main[i] and not skip[i] and not (slots_only and template
+                                              and _digest(t.mark) in template):
             parts.append(t.text)
     close()
     return "\n".join(blocks)
