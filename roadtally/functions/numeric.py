@@ -6,6 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def decimal_number(c: Column) -> Column:
+    """Text read as a double if it is a decimal number after trimming, else NULL.
+
+    A plain cast would also take 'NaN', 'Infinity' and '4d'.
+    """
+    text = F.trim(c.cast("string"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 def round_half_even(x: Column, places: int = 2) -> Column:
     """Scale, round half to even, unscale: the rounding of ``numpy.round``.
 

@@ -16,6 +16,8 @@ from roadtally.functions.textorder import (long_text_maximum, resolve_maximum,
                                            text_order_key)
 
 MEN, WOMEN = "1", "2"  # sex codes counted as men and as women
+# Join keys that accident rows without a number are spread over.
+SPREAD_KEYS = 65_536
 
 
 def usable_accidents(caract: DataFrame) -> DataFrame:
@@ -122,11 +124,15 @@ def enriched_accidents(caract: DataFrame, vehicules: DataFrame, usagers: DataFra
     Accidents without children keep a row with zero counts; a NULL key
     matches nothing; orphan children vanish in the left join.
     """
-    acc = accident_commune_codes(caract, rules)
-    kids = child_aggregates(vehicules, usagers)
-    return (acc.join(kids, "num_acc", "left")
+    # Rows without a key would all meet in one task. They get a spread-out key
+    # instead, and whatever it may match is left out again.
+    spread = F.concat(F.lit("none "), F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD_KEYS)))
+    acc = (accident_commune_codes(caract, rules)
+           .withColumn("_key", F.coalesce(F.col("num_acc"), spread)))
+    kids = child_aggregates(vehicules, usagers).withColumnRenamed("num_acc", "_key")
+    known = F.col("num_acc").isNotNull()
+    return (acc.join(kids, "_key", "left")
             .select("num_acc", "mois", "com_insee",
-                    F.coalesce("veh_count", F.lit(0)).alias("veh_count"),
-                    F.coalesce("nb_1", F.lit(0)).alias("nb_1"),
-                    F.coalesce("nb_2", F.lit(0)).alias("nb_2"),
-                    "grav_max"))
+                    *[F.when(known & F.col(c).isNotNull(), F.col(c)).otherwise(0).alias(c)
+                      for c in ("veh_count", "nb_1", "nb_2")],
+                    F.when(known, F.col("grav_max")).alias("grav_max")))

@@ -32,9 +32,10 @@ def communes_per_month(caract: DataFrame, rules=CITY_RULES) -> DataFrame:
 
 def distinct_accidents_per_commune(caract: DataFrame, rules=CITY_RULES) -> DataFrame:
     """Exact row count and estimated distinct accident numbers per commune-month."""
+    key = F.concat(F.lit("n"), F.col("num_acc"))  # the sketch skips empty texts
     return (accident_commune_codes(caract, rules).groupBy("mois", "com_insee")
             .agg(F.count("num_acc").alias("row_count"),
-                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("num_acc", HLL_LG_K)), F.lit(0))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)), F.lit(0))
                  .cast("double").alias("distinct_accidents")))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.codes import CITY_RULES
-from roadtally.functions.numeric import round_half_even
+from roadtally.functions.numeric import decimal_number, round_half_even
 from roadtally.operators.accidents import accident_commune_codes, enriched_accidents
 
 MONTH_LABELS = tuple(f"{m:02d}" for m in range(1, 13))
@@ -14,7 +14,7 @@ MONTH_LABELS = tuple(f"{m:02d}" for m in range(1, 13))
 
 def severity_value(grav_max):
     """The text-maximum severity read as a number after trimming, else NULL."""
-    return F.trim(grav_max).try_cast("double")
+    return decimal_number(grav_max)
 
 
 def _summary_measures():

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.codes import zero_pad
+from roadtally.functions.numeric import decimal_number
 from roadtally.schemas import SUMMARY_MEASURES, text_schema
 from roadtally.sources import files
 
 FILE_COLUMNS = ("com_insee",) + SUMMARY_MEASURES + ("grav_moyenne",)
 _CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -131,7 +133,7 @@ def typed_summary(text_rows: DataFrame) -> DataFrame:
         "mois",
         zero_pad(F.col("com_insee")).alias("com_insee"),
         *[parse_count(F.col(m)).alias(m) for m in SUMMARY_MEASURES],
-        F.trim(F.col("grav_moyenne").cast("string")).try_cast("double").alias("grav_moyenne"))
+        decimal_number(F.col("grav_moyenne")).alias("grav_moyenne"))
 
 
 def read_summary(spark: SparkSession, root: str) -> DataFrame:
