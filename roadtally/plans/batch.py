@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from roadtally.functions.codes import month_number
 from roadtally.operators.accidents import month_accident_ids, restrict_to_accidents
 from roadtally.operators.quality import quarantined_accidents
-from roadtally.operators.summary import commune_month_summary
+from roadtally.operators.summary import MONTH_LABELS, commune_month_summary
 from roadtally.session import new_work_dir
 from roadtally.sources import summary_store
 from roadtally.sources.tables import raw_tables
 
-
 SUMMARY_FOLDER = "mois"
 QUARANTINE_FOLDER = "quarantined_accidents"
 
@@ -27,11 +26,22 @@ def run_summary_job(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
                     output_root: str) -> None:
     """Write every month's summary under ``<output_root>/mois`` and, next to
     it, the accident rows it leaves out as a Parquet table
-    ``<output_root>/quarantined_accidents``, so nothing is dropped silently."""
+    ``<output_root>/quarantined_accidents``, so nothing is dropped silently.
+
+    Both replace what an earlier run left: all twelve months, also those that
+    no longer have accidents, and the whole quarantine table.
+    """
     root = output_root.rstrip("/")
     summary = commune_month_summary(caract, vehicules, usagers)
-    summary_store.write_partitioned(summary, f"{root}/{SUMMARY_FOLDER}")
-    quarantined_accidents(caract).write.mode("append").parquet(f"{root}/{QUARANTINE_FOLDER}")
+    summary_store.write_months(caract.sparkSession, summary, f"{root}/{SUMMARY_FOLDER}",
+                               MONTH_LABELS)
+    write_quarantine(caract, root)
+
+
+def write_quarantine(caract: DataFrame, output_root: str) -> None:
+    """Write the accident rows that the summary leaves out, replacing earlier ones."""
+    (quarantined_accidents(caract).write.mode("overwrite")
+     .parquet(f"{output_root.rstrip('/')}/{QUARANTINE_FOLDER}"))
 
 
 def month_summary(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
@@ -52,15 +62,11 @@ def refresh_month(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
                   store_root: str, month: int) -> None:
     """Recompute one month from the raw tables and replace only its folder.
 
-    The month is written with dynamic partition overwrite, so no other
-    folder is touched; if the month now has no rows its folder is replaced
-    by an empty one. Running it twice gives the same store as once.
+    The store keeps its layout and all its other folders. A month without rows
+    is left with a header alone. Running it twice gives the same store as once.
     """
     rows = month_summary(caract, vehicules, usagers, month)
-    if rows.isEmpty():
-        summary_store.replace_month(rows, store_root, f"{month:02d}")
-    else:
-        summary_store.write_partitioned(rows, store_root)
+    summary_store.write_months(caract.sparkSession, rows, store_root, [f"{month:02d}"])
 
 
 def _run_job(spark: SparkSession, tables_dir: str) -> str:
@@ -76,8 +82,10 @@ def commune_month_summary_files(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def quarantined_accident_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch job and read back the accident rows it set aside."""
-    return spark.read.parquet(f"{_run_job(spark, tables_dir)}/{QUARANTINE_FOLDER}")
+    """Write the quarantine table of the batch job and read it back."""
+    work = new_work_dir(spark, "summary")
+    write_quarantine(raw_tables(spark, tables_dir, ("caract",))["caract"], work)
+    return spark.read.parquet(f"{work}/{QUARANTINE_FOLDER}")
 
 
 def month_summary_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +99,6 @@ def month_summary_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = commune_month_summary(t["caract"], t["vehicules"], t["usagers"])
     summary_store.write_partitioned(summary, f"{work}/partitioned")
     written = summary_store.read_summary(spark, f"{work}/partitioned")
-    summary_store.write_month_files(spark, written, f"{work}/published")
+    summary_store.write_months(spark, written, f"{work}/published")
     return summary_store.read_summary(spark, f"{work}/published")
 

@@ -5,15 +5,17 @@ Two folder layouts are read alike:
 * partitioned: ``<root>/mois=MM/part-*.csv`` (what Spark writes);
 * per-month files: ``<root>/MM/accidents_MM.csv`` (the published layout).
 
-Writing replaces only the months present in the written frame (dynamic
-partition overwrite), so refreshing one month leaves the others untouched.
+Writing replaces only the months it is given, in the layout the store has, so
+refreshing one month leaves the others untouched.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.codes import zero_pad
@@ -48,44 +50,52 @@ def write_partitioned(summary: DataFrame, root: str) -> None:
      .csv(root))
 
 
-def replace_month(summary_month: DataFrame, root: str, label: str) -> None:
-    """Replace folder ``mois=<label>`` with the given rows, even when empty.
-
-    The month's rows are written to the partition folder in one job; other
-    folders are not touched.
-    """
-    (summary_month.where(F.col("mois") == label).select(*FILE_COLUMNS)
-     .coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS)
-     .csv(f"{root.rstrip('/')}/mois={label}"))
+def _replace_partition(rows: DataFrame, root: str, label: str) -> None:
+    """Replace the folder ``mois=<label>`` of the partitioned layout."""
+    (rows.select(*FILE_COLUMNS).coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS)
+     .csv(f"{root}/mois={label}"))
 
 
-def write_month_files(spark: SparkSession, summary: DataFrame, root: str) -> None:
-    """Write the published layout ``<root>/MM/accidents_MM.csv``.
+def write_months(spark: SparkSession, summary: DataFrame, root: str,
+                 labels: Iterable[str] = ()) -> None:
+    """Bring months into the store under ``root``, each replacing what it held.
 
-    Spark writes the months partitioned into a staging folder made for this
-    call; each month's single part file is then moved to its final name. An
-    existing month file is never replaced: that layout is for publishing new
-    months, while refreshes go through the partitioned layout.
+    Months go to ``MM/accidents_MM.csv``, or to ``mois=MM`` where the store
+    already has that folder. ``labels`` names months that are replaced even if
+    the summary has no rows for them; they then hold a header alone. Every other
+    folder stays as it is. The rows are written once, to a folder of this call,
+    and each finished file then takes the place of the old one in one step.
     """
     root = root.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     (_month_file_frame(summary).repartition("mois")
      .write.options(**_CSV_OPTIONS).partitionBy("mois").csv(staging))
-    for folder in files.list_dirs(spark, staging):
-        if not folder.startswith("mois="):
+    staged = {unquote(d.removeprefix("mois=")): f"{staging}/{d}"
+              for d in files.list_dirs(spark, staging) if d.startswith("mois=")}
+    partitioned = {unquote(d.removeprefix("mois=")) for d in files.list_dirs(spark, root)
+                   if d.startswith("mois=")}
+    # A summary has a dozen months, each one file.
+    for label in sorted({*staged, *labels}):
+        if label in partitioned:
+            schema = text_schema(FILE_COLUMNS)
+            rows = (spark.read.schema(schema).options(**_CSV_OPTIONS).csv(staged[label])
+                    if label in staged else spark.createDataFrame([], schema))
+            _replace_partition(rows, root, label)
             continue
-        label = folder[len("mois="):]
-        parts = files.list_files(spark, f"{staging}/{folder}", ".csv")
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one file for month {label}, got {len(parts)}")
-        target = f"{root}/{label}/accidents_{label}.csv"
-        if files.exists(spark, target):
-            raise FileExistsError(
-                f"{target} exists; replace months in the partitioned layout instead")
-        files.rename(spark, parts[0], target)
+        if label in staged:
+            (part,) = files.list_files(spark, staged[label], ".csv")
+        else:
+            part = f"{staging}/empty-{label}.csv"
+            files.write_text(spark, part, ",".join(FILE_COLUMNS) + "\n")
+        files.replace(spark, part, f"{root}/{label}/accidents_{label}.csv")
     files.delete_own(spark, staging)
 
 
+def _decoded(path: Column) -> Column:
+    """Text with its %XX escapes resolved; a plus sign stays one."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_text(spark: SparkSession, root: str) -> DataFrame:
     """Every month file under ``root``, in either layout, as text columns.
 
@@ -100,8 +110,9 @@ def read_text(spark: SparkSession, root: str) -> DataFrame:
           .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.csv")
           .csv(root))
-    path = F.col("_metadata.file_path")
-    part = F.regexp_extract(path, r"/mois=([^/]+)/[^/]+$", 1)
+    # The path is written as a URI, and Spark escapes partition values once more.
+    path = _decoded(F.col("_metadata.file_path"))
+    part = _decoded(F.regexp_extract(path, r"/mois=([^/]+)/[^/]+$", 1))
     legacy = F.regexp_extract(path, r"/([^/]+)/accidents_[^/]*\.csv$", 1)
     mois = F.when(part != "", part).when(legacy != "", legacy)
     return (df.withColumn("mois", mois).where(F.col("mois").isNotNull())

@@ -3,9 +3,10 @@
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadtally.plans.batch import month_summary, refresh_month
+from roadtally.plans.batch import month_summary, refresh_month, run_summary_job
 from roadtally.schemas import SUMMARY_SCHEMA
 from roadtally.sources import summary_store
 from roadtally.sources.tables import raw_tables, read_table
@@ -19,7 +20,7 @@ ROWS = [("01", "01014", 3, 5, 5, 4, 3.62), ("01", "2A004", 1, 1, 0, 1, None),
 def test_both_layouts_read_back_the_same(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SUMMARY_SCHEMA)
     summary_store.write_partitioned(df, str(tmp_path / "partitioned"))
-    summary_store.write_month_files(spark, df, str(tmp_path / "published"))
+    summary_store.write_months(spark, df, str(tmp_path / "published"))
     assert (tmp_path / "published" / "01" / "accidents_01.csv").exists()
     a = summary_store.read_summary(spark, str(tmp_path / "partitioned"))
     b = summary_store.read_summary(spark, str(tmp_path / "published"))
@@ -28,6 +29,13 @@ def test_both_layouts_read_back_the_same(spark, tmp_path):
     assert header == "com_insee,nbr_accidents,nbr_vehicules,nb_hommes,nb_femmes,grav_moyenne"
 
 
+# Layouts a store may have: the function that writes it, and the folder of month 03.
+LAYOUTS = {
+    "published": (summary_store.write_months, "03/"),
+    "partitioned": (lambda spark, df, root: summary_store.write_partitioned(df, root), "mois=03/"),
+}
+
+
 def _digests(root):
     out = {}
     for folder, _, names in os.walk(root):
@@ -38,15 +46,17 @@ def _digests(root):
     return out
 
 
-def test_refresh_replaces_only_its_month(spark, tmp_path, sf001):
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_refresh_replaces_only_its_month(spark, tmp_path, sf001, layout):
     store = str(tmp_path / "store")
-    summary_store.write_partitioned(read_table(spark, sf001, "summary_files"), store)
+    write, folder = LAYOUTS[layout]
+    write(spark, read_table(spark, sf001, "summary_files"), store)
     before = _digests(store)
     t = raw_tables(spark, sf001)
     refresh_month(t["caract"], t["vehicules"], t["usagers"], store, 3)
     after = _digests(store)
-    untouched = {k: v for k, v in before.items() if not k.startswith("mois=03/")}
-    assert {k: v for k, v in after.items() if not k.startswith("mois=03/")} == untouched
+    untouched = {k: v for k, v in before.items() if not k.startswith(folder)}
+    assert {k: v for k, v in after.items() if not k.startswith(folder)} == untouched
     got = summary_store.read_summary(spark, store)
     new = month_summary(t["caract"], t["vehicules"], t["usagers"], 3)
     m3 = got.where(F.col("mois") == "03")
@@ -58,9 +68,10 @@ def test_refresh_replaces_only_its_month(spark, tmp_path, sf001):
     assert once == twice
 
 
-def test_refresh_of_a_month_without_rows_empties_it(spark, tmp_path, sf001):
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_refresh_of_a_month_without_rows_empties_it(spark, tmp_path, sf001, layout):
     store = str(tmp_path / "store")
-    summary_store.write_partitioned(read_table(spark, sf001, "summary_files"), store)
+    LAYOUTS[layout][0](spark, read_table(spark, sf001, "summary_files"), store)
     t = raw_tables(spark, sf001)
     no_june = t["caract"].where(~F.trim("mois").isin("6", "06"))
     refresh_month(no_june, t["vehicules"], t["usagers"], store, 6)
@@ -69,6 +80,26 @@ def test_refresh_of_a_month_without_rows_empties_it(spark, tmp_path, sf001):
     assert got.where(F.col("mois") == "05").count() > 0
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_month_labels_keep_their_characters(spark, tmp_path, layout):
+    labels = ["vieux mois", "a+b", "50%25", "été"]
+    rows = [(label, "01014", 3, 5, 5, 4, 3.5) for label in labels]
+    LAYOUTS[layout][0](spark, spark.createDataFrame(rows, SUMMARY_SCHEMA), str(tmp_path / "s"))
+    assert sorted(map(tuple, summary_store.read_summary(spark, str(tmp_path / "s")).collect())) == sorted(rows)
+
+
+def test_a_second_run_leaves_what_a_fresh_one_would(spark, tmp_path, odd):
+    t = raw_tables(spark, odd)
+    no_june = t["caract"].where(F.col("mois").isNull() | ~F.trim("mois").isin("6", "06"))
+    again, fresh = str(tmp_path / "again"), str(tmp_path / "fresh")
+    run_summary_job(t["caract"], t["vehicules"], t["usagers"], again)
+    for root in (again, fresh):
+        run_summary_job(no_june, t["vehicules"], t["usagers"], root)
+    assert _digests(again) == _digests(fresh) and len(_digests(again)) == 12
+    a, b = (spark.read.parquet(f"{r}/quarantined_accidents") for r in (again, fresh))
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
 def test_counts_written_as_decimals_read_as_integers(spark, tmp_path):
     text = spark.createDataFrame([("05", "1014", "12.0", "20.0", "3", "4", ""),
                                   ("05", "xx999", "0", "0", "0", "0", None)],
