@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.schemas import RAW_TABLES
+from roadtally.sources import files
 from roadtally.sources.tables import header_name
 
 # Cell texts that mean "missing" in the delivered files: the empty field and
@@ -60,10 +61,19 @@ def align_to_layout(source: DataFrame, columns) -> DataFrame:
 
 
 def create_table(spark: SparkSession, table: str, columns, location: str | None = None) -> None:
-    """Create an all-text Parquet table when absent; an existing one is kept."""
+    """Create an all-text Parquet table when absent; an existing one is kept.
+
+    The table also reads the folders inside its own, one for each landing.
+    """
     cols = ", ".join(f"`{c}` STRING" for c in columns)
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+              f"OPTIONS (recursiveFileLookup 'true'){where}")
+
+
+def _table_folder(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
 
 
 def land(spark: SparkSession, source: DataFrame, table: str, columns,
@@ -71,8 +81,9 @@ def land(spark: SparkSession, source: DataFrame, table: str, columns,
     """Append ``source`` to ``table`` and return the number of rows appended.
 
     The rows are counted while they are written (an observed metric), so the
-    source is read once. The append commits as one job: a failed landing
-    leaves no rows behind.
+    source is read once. They are written to a hidden folder, which one rename
+    then makes part of the table: readers see all of a landing or nothing, and a
+    failed one leaves no rows behind.
     """
     create_table(spark, table, columns, location)
     return _append(source, table, columns)
@@ -81,7 +92,11 @@ def land(spark: SparkSession, source: DataFrame, table: str, columns,
 def _append(source: DataFrame, table: str, columns) -> int:
     seen = Observation(f"landed_{table.replace('.', '_')}_{uuid.uuid4().hex[:8]}")
     rows = align_to_layout(source, columns).observe(seen, F.count(F.lit(1)).alias("rows"))
-    rows.write.insertInto(table)
+    spark, batch = source.sparkSession, uuid.uuid4().hex
+    folder = _table_folder(spark, table)
+    rows.write.parquet(f"{folder}/_landing-{batch}")
+    files.rename(spark, f"{folder}/_landing-{batch}", f"{folder}/landed-{batch}")
+    spark.catalog.refreshTable(table)
     return int(seen.get["rows"])
 
 

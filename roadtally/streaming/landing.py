@@ -10,24 +10,34 @@ exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.schemas import CARACT_COLUMNS, text_schema
+from roadtally.sources import files
 from roadtally.sources.landing import align_to_layout
+from roadtally.sources.tables import normalise_headers
 
 
 def raw_file_stream(spark: SparkSession, source_dir: str, columns, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw rows from files arriving in ``source_dir``.
 
-    ``fmt`` is 'parquet' or 'csv' (';'-separated with a header).
+    ``fmt`` is 'parquet' or 'csv' (';'-separated with a header). CSV columns are
+    bound by name: the first file there gives their order, and a later file with
+    another header stops the stream instead of landing in the wrong columns.
     """
-    reader = spark.readStream.schema(text_schema(columns)).format(fmt)
+    names = list(columns)
+    reader = spark.readStream.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("sep", ";")
+        reader = (reader.option("header", True).option("sep", ";").option("enforceSchema", False))
+        delivered = sorted(files.list_files(spark, source_dir, ".csv"))
+        if delivered:
+            names = spark.read.option("header", True).option("sep", ";").csv(delivered[0]).columns
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir)
+    rows = normalise_headers(reader.schema(text_schema(names)).load(source_dir))
+    return rows.withColumns({c: F.lit(None).cast("string") for c in columns if c not in rows.columns})
 
 
 def start_landing_stream(spark: SparkSession, source_dir: str, target_dir: str,

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadtally.schemas import CARACT_COLUMNS, VEHICULES_COLUMNS
@@ -103,3 +104,47 @@ def test_byte_order_mark_in_first_header(spark, tmp_path):
     assert land(spark, read_delimited(spark, str(path)), f"{db}.lieux", LIEUX_COLUMNS) == 2
     got = sorted(tuple(r) for r in spark.table(f"{db}.lieux").select("num_acc", "vma").collect())
     assert got == [("2023000000001", "50"), ("2023000000002", "#ERREUR")]
+
+
+def test_named_database_gets_every_delivery(spark, odd):
+    from roadtally.plans.landing_jobs import land_into_database, land_raw_tables
+    name = f"t_{uuid.uuid4().hex[:10]}"
+    first = {r["table_name"]: r["rows_landed"] for r in land_raw_tables(spark, odd, name).collect()}
+    for r in land_into_database(spark, odd, name).collect():
+        table = spark.table(f"{name}.{r['table_name']}")
+        assert r["rows_landed"] == first[r["table_name"]] == read_table(spark, odd, r["table_name"]).count()
+        assert r["rows_total"] == 3 * r["rows_landed"] == table.count()
+        assert r["rows_distinct"] == table.distinct().count()
+
+
+def test_a_failed_landing_shows_no_rows(spark, tmp_path, monkeypatch):
+    from roadtally.sources import landing
+    db = _db(spark, tmp_path)
+    df = spark.createDataFrame([("1",), ("2",)], "num_acc string")
+    land(spark, df, f"{db}.caract", CARACT_COLUMNS)
+
+    def broken(*_):
+        raise OSError("lost connection")
+
+    with monkeypatch.context() as m:
+        m.setattr(landing.files, "rename", broken)
+        with pytest.raises(OSError):
+            land(spark, df, f"{db}.caract", CARACT_COLUMNS)
+    spark.catalog.refreshTable(f"{db}.caract")
+    assert spark.table(f"{db}.caract").count() == 2
+
+
+def test_csv_stream_binds_columns_by_name(spark, tmp_path):
+    from roadtally.streaming.landing import read_landed, start_landing_stream
+    # A made-up file with month and day swapped in the header, and most columns absent.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("Num_Acc;mois;jour\n1;12;31\n")
+    folders = [str(tmp_path / n) for n in ("in", "out", "progress")]
+    start_landing_stream(spark, *folders, fmt="csv").awaitTermination()
+    row = read_landed(spark, folders[1]).first()
+    assert (row["num_acc"], row["mois"], row["jour"], row["com"]) == ("1", "12", "31", None)
+    (tmp_path / "in" / "b.csv").write_text("Num_Acc;jour;mois\n2;30;11\n")
+    with pytest.raises(StreamingQueryException):
+        query = start_landing_stream(spark, *folders, fmt="csv")
+        query.awaitTermination()
+    assert read_landed(spark, folders[1]).count() == 1
