@@ -4,7 +4,8 @@
                  [--param name=value ...]
     python -m roadtally --list
 
-``--tables`` is the folder holding the tables as ``<name>.parquet``. Without
+``--tables`` is the folder holding the tables as ``<name>.parquet``, or as the
+delivered ``<name>.csv`` and ``communes.geojson``. Without
 ``--out`` the first rows are printed. Jobs that write files of their own put
 them under ``spark.checkpoint.dir``.
 """
@@ -14,10 +15,17 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from roadtally.plans import batch, landing_jobs, quality_jobs, report_jobs, summary_jobs
+from roadtally.plans import (
+    batch,
+    landing_jobs,
+    quality_jobs,
+    report_jobs,
+    summary_jobs,
+    trend_jobs,
+)
 from roadtally.session import build_session
 
-_MODULES = (summary_jobs, report_jobs, quality_jobs, landing_jobs, batch)
+_MODULES = (summary_jobs, report_jobs, quality_jobs, landing_jobs, batch, trend_jobs)
 _NOT_JOBS = {"published_summary", "boundaries", "run_summary_job", "month_summary",
              "refresh_month"}
 

@@ -16,9 +16,9 @@ from roadtally.operators.quality import quarantined_accidents
 from roadtally.operators.summary import MONTH_LABELS, commune_month_summary
 from roadtally.session import new_work_dir
 from roadtally.sources import summary_store
+from roadtally.sources.summary_store import SUMMARY_FOLDER
 from roadtally.sources.tables import raw_tables
 
-SUMMARY_FOLDER = "mois"
 QUARANTINE_FOLDER = "quarantined_accidents"
 
 

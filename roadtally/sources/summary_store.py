@@ -23,6 +23,7 @@ from roadtally.functions.numeric import decimal_number
 from roadtally.schemas import SUMMARY_MEASURES, text_schema
 from roadtally.sources import files
 
+SUMMARY_FOLDER = "mois"  # where the store lies among a folder's tables
 FILE_COLUMNS = ("com_insee",) + SUMMARY_MEASURES + ("grav_moyenne",)
 _CSV_OPTIONS = {
     "header": "true",

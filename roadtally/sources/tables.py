@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.schemas import RAW_TABLES
+from roadtally.sources import files
+from roadtally.sources.boundaries import read_geojson
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A table of a folder: ``<name>.parquet``, or else the file as delivered.
+
+    Delivered files are ``<name>.csv``, ';'-separated with a header, and
+    ``<name>.geojson`` for boundaries.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    if files.exists(spark, f"{path}.csv"):
+        return read_delimited(spark, f"{path}.csv")
+    if files.exists(spark, f"{path}.geojson"):
+        return read_geojson(spark, f"{path}.geojson")
+    return spark.read.parquet(f"{path}.parquet")
 
 
 def header_name(name: str) -> str:
@@ -38,6 +49,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
           .option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)
+          .option("escape", '"')
           .csv(path))
     return normalise_headers(df)
 

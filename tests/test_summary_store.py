@@ -122,3 +122,28 @@ def test_summary_without_some_measures(spark):
     heads = headline_text(headline_totals(matched)).first()
     assert heads["total_accidents_text"] == "1,234,570" and heads["grav_moyenne_text"] == "N/A"
     assert project_available(text.withColumn("extra", F.lit(1))).columns == ["mois", "com_insee", "nbr_accidents"]
+
+
+def test_delivered_files_give_the_same_jobs(spark, tmp_path, odd):
+    """A folder of ';'-separated files and GeoJSON works like one of Parquet tables."""
+    from roadtally.plans import report_jobs, summary_jobs
+    from roadtally.sources.exports import write_geojson_layers
+    folder = str(tmp_path)
+    for name in ("caract", "vehicules", "usagers"):
+        t = read_table(spark, odd, name)
+        (t.select(*reversed(t.columns)).write.option("header", True).option("sep", ";")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("escape", '"').csv(f"{folder}/{name}.csv"))
+    communes = read_table(spark, odd, "communes")
+    feature = F.to_json(F.struct(F.lit("Feature").alias("type"), F.struct("code", "nom").alias("properties"),
+                                 F.lit(None).cast("string").alias("geometry")))
+    write_geojson_layers(communes.select(F.lit("x").alias("mois"), F.lit("").alias("com_insee"),
+                                         feature.alias("feature")), f"{folder}/b")
+    (path,) = [p for p in (tmp_path / "b" / "mois=x").iterdir() if p.name.startswith("part-")]
+    path.rename(tmp_path / "communes.geojson")
+    a, b = (summary_jobs.commune_month_summary_frame(spark, d) for d in (folder, odd))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    rows = report_jobs.monthly_reporting_run(spark, folder)
+    again = report_jobs.monthly_reporting_run(spark, folder)
+    assert rows.count() > 0 and rows.exceptAll(again).count() == 0 == again.exceptAll(rows).count()
+    assert sorted(p.name for p in (tmp_path / "mois").iterdir()) == [f"{m:02d}" for m in range(1, 13)]
