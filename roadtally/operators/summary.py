@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.codes import CITY_RULES
 from roadtally.functions.numeric import decimal_number, round_half_even
 from roadtally.operators.accidents import accident_commune_codes, enriched_accidents
+from roadtally.schemas import SUMMARY_MEASURES
 
 MONTH_LABELS = tuple(f"{m:02d}" for m in range(1, 13))
 
@@ -37,6 +38,22 @@ def summarise_by_commune(enriched: DataFrame, by_month: bool = True) -> DataFram
     return enriched.groupBy(*keys).agg(*_summary_measures())
 
 
+def commune_totals(enriched: DataFrame, extra_keys=()) -> DataFrame:
+    """Sums and counts per month and commune that can be added up later."""
+    severity = severity_value(F.col("grav_max"))
+    return enriched.groupBy("mois", "com_insee", *extra_keys).agg(
+        F.count("num_acc").alias("nbr_accidents"), F.sum("veh_count").alias("nbr_vehicules"),
+        F.sum("nb_1").alias("nb_hommes"), F.sum("nb_2").alias("nb_femmes"),
+        F.sum(severity).alias("severity_sum"), F.count(severity).alias("severity_count"))
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """The commune-month summary from totals of separate accidents."""
+    mean = F.try_divide(F.sum("severity_sum"), F.sum("severity_count"))
+    return totals.groupBy("mois", "com_insee").agg(
+        *[F.sum(c).alias(c) for c in SUMMARY_MEASURES], round_half_even(mean).alias("grav_moyenne"))
+
+
 def commune_month_summary(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
                           rules=CITY_RULES) -> DataFrame:
     """One row per (two-digit month, commune): the batch job's summary."""

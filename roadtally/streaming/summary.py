@@ -1,47 +1,40 @@
-"""Keep the commune-month summary current by recomputing touched months.
-
-Each batch recomputes whole months from the landed narrow columns, so its
-cost follows the size of the touched months (month labels pool every year)
-read as a few narrow columns, spread over the cluster. It handles bulk
-arrivals and backfills at native speed. For feeds of many small, frequent
-batches, :mod:`roadtally.streaming.incremental` costs per batch only what
-the batch touches, at a fixed Python cost per accident.
-
-Accident, vehicle and user files arrive in any order; a child may come
-before or long after its accident. One streaming query reads all three as
-a single narrow stream and, per micro-batch:
-
-1. lands the batch's rows under ``source=<table>/batch_id=<id>`` of an
-   append-only table (replacing those partitions, so a replayed batch lands
-   the same rows);
-2. finds the months the batch touches: months of its accident rows, and
-   months of already landed accidents whose children just arrived;
-3. recomputes those months from everything landed, restricting the
-   children to those months' accidents first, and replaces only those
-   month folders of the summary store.
-
-Spark's checkpoint records which batches committed; since every write is
-keyed by batch or month, a restart after a failure converges to the same
-store. Accidents never leave the store, so a month, once present, always
-has rows and dynamic partition overwrite suffices.
+"""Keep the commune-month summary current while its files arrive in any order.
+
+A child may come before or long after its accident. One streaming query reads
+accidents, vehicles and users as a single narrow stream. Rows are filed by a
+slice of the accident number, its first characters, so an accident and its
+children always share a slice, and a slice never outgrows the numbers it can
+hold. Per micro-batch the query
+
+1. lands the batch under ``slice=<start of num_acc>/batch_id=<id>``, replacing
+   only those folders, so a repeated batch lands the same rows;
+2. recomputes the totals of the slices that the batch touched, from all rows
+   landed in them, and replaces only those slices' totals.
+
+A batch therefore costs what it touches, whatever the history. Totals are sums
+and counts, which reading adds up over the slices. Spark's checkpoint records
+finished batches; one that was cut short runs again and writes the same folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.functions.codes import month_label, month_number
-from roadtally.operators.accidents import restrict_to_accidents
-from roadtally.operators.summary import commune_month_summary
+from roadtally.operators.accidents import enriched_accidents
+from roadtally.operators.summary import commune_totals, summary_of_totals
 from roadtally.schemas import CARACT_COLUMNS, USAGERS_COLUMNS, VEHICULES_COLUMNS
-from roadtally.sources import summary_store
 from roadtally.streaming.landing import raw_file_stream
 
 ACCIDENT, VEHICLE, USER = "caract", "vehicules", "usagers"
-LANDED_SCHEMA = ("num_acc string, mois string, com string, sexe string, grav string, "
-                 "source string, batch_id int")
+LANDED_SCHEMA = ("source string, num_acc string, mois string, com string, sexe string, "
+                 "grav string, slice string, batch_id long")
+TOTALS_SCHEMA = ("mois string, com_insee string, nbr_accidents long, nbr_vehicules long, "
+                 "nb_hommes long, nb_femmes long, severity_sum double, severity_count long, "
+                 "slice string")
+# Numbers have 13 digits, so at most 100,000 accidents share their first eight.
+SLICE_CHARACTERS = 8
 
 
 def _null():
@@ -63,53 +56,48 @@ def accident_event_stream(spark: SparkSession, caract_dir: str, vehicules_dir: s
     return acc.unionByName(veh).unionByName(usr)
 
 
-def _month_of_accident():
-    m = month_number(F.col("mois"))
-    return F.when(F.col("com").isNotNull() & m.between(1, 12), month_label(m))
+def _slice(num_acc: Column) -> Column:
+    """The folder of a number: never null or empty, so that joins on it can prune."""
+    return F.concat(F.lit("n"), F.coalesce(F.substring(num_acc, 1, SLICE_CHARACTERS), F.lit("")))
 
 
 class SummaryMaintainer:
     """The per-batch step of the maintained summary (see the module notes)."""
 
-    def __init__(self, landed_root: str, store_root: str):
+    def __init__(self, landed_root: str, totals_root: str):
         self.landed_root = landed_root.rstrip("/")
-        self.store_root = store_root.rstrip("/")
+        self.totals_root = totals_root.rstrip("/")
 
-    def _landed(self, spark, source: str) -> DataFrame:
-        # Partition pruning keeps only this source's folders; a source with
-        # nothing landed yet simply gives no rows.
-        return (spark.read.schema(LANDED_SCHEMA).parquet(self.landed_root)
-                .where(F.col("source") == F.lit(source)))
+    def touched_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """All landed rows of the slices that a batch has rows in.
+
+        The slices are few and small, and their folders alone are read.
+        """
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(self.landed_root)
+        touched = (landed.where(F.col("batch_id") == batch_id)
+                   .select("slice").distinct())
+        return landed.join(touched, "slice", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id))
+        (batch.withColumn("slice", _slice(F.col("num_acc"))).withColumn("batch_id", F.lit(batch_id))
+         .repartition("slice")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("slice", "batch_id").parquet(self.landed_root))
+        rows = self.touched_rows(spark, batch_id)
+        accidents, vehicles, users = (rows.where(F.col("source") == s)
+                                      for s in (ACCIDENT, VEHICLE, USER))
+        enriched = enriched_accidents(accidents, vehicles, users)
+        (commune_totals(enriched.withColumn("slice", _slice(F.col("num_acc"))), ["slice"])
+         .repartition("slice")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source", "batch_id").parquet(self.landed_root))
-        accidents = self._landed(spark, ACCIDENT)
-        this_batch = F.col("batch_id") == F.lit(batch_id)
-        touched_by_accidents = accidents.where(this_batch).select(_month_of_accident().alias("month"))
-        new_child_keys = (self._landed(spark, VEHICLE).where(this_batch).select("num_acc")
-                          .unionByName(self._landed(spark, USER).where(this_batch).select("num_acc")))
-        touched_by_children = (accidents.join(new_child_keys, "num_acc", "left_semi")
-                               .select(_month_of_accident().alias("month")))
-        # At most twelve labels ('01'..'12'): a bounded set, read once and
-        # used as a literal filter by the recomputation below.
-        months = sorted(r["month"] for r in touched_by_accidents.unionByName(touched_by_children)
-                        .where(F.col("month").isNotNull()).distinct().collect())
-        if not months:
-            return
-        acc = accidents.where(_month_of_accident().isin(months))
-        ids = acc.where(F.col("num_acc").isNotNull()).select("num_acc")
-        veh = restrict_to_accidents(self._landed(spark, VEHICLE), ids)
-        usr = restrict_to_accidents(self._landed(spark, USER), ids)
-        summary_store.write_partitioned(commune_month_summary(acc, veh, usr), self.store_root)
+         .partitionBy("slice").parquet(self.totals_root))
 
 
 def start_summary_stream(spark: SparkSession, caract_dir: str, vehicules_dir: str,
                          usagers_dir: str, work_root: str, fmt: str = "parquet",
                          available_now: bool = True) -> StreamingQuery:
-    """Start maintaining ``<work_root>/summary`` from the three arriving folders.
+    """Start maintaining ``<work_root>/totals`` from the three arriving folders.
 
     ``<work_root>/checkpoint`` keeps the stream's progress and
     ``<work_root>/landed`` the landed narrow rows.
@@ -117,7 +105,7 @@ def start_summary_stream(spark: SparkSession, caract_dir: str, vehicules_dir: st
     root = work_root.rstrip("/")
     events = accident_event_stream(spark, caract_dir, vehicules_dir, usagers_dir, fmt)
     writer = (events.writeStream
-              .foreachBatch(SummaryMaintainer(f"{root}/landed", f"{root}/summary"))
+              .foreachBatch(SummaryMaintainer(f"{root}/landed", f"{root}/totals"))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -126,4 +114,5 @@ def start_summary_stream(spark: SparkSession, caract_dir: str, vehicules_dir: st
 
 def read_maintained_summary(spark: SparkSession, work_root: str) -> DataFrame:
     """The summary as maintained so far."""
-    return summary_store.read_summary(spark, f"{work_root.rstrip('/')}/summary")
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{work_root.rstrip('/')}/totals")
+    return summary_of_totals(totals)

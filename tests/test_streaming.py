@@ -2,12 +2,15 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from roadtally.operators.summary import commune_month_summary
+from roadtally.operators.summary import commune_month_summary, summary_of_totals
 from roadtally.schemas import CARACT_COLUMNS
 from roadtally.sources.landing import align_to_layout
 from roadtally.sources.tables import raw_tables, read_table
+from roadtally.streaming import summary
 from roadtally.streaming.landing import read_landed, start_landing_stream
 from roadtally.streaming.summary import read_maintained_summary, start_summary_stream
 
@@ -72,3 +75,38 @@ def test_summary_stream_with_children_before_accidents(spark, tmp_path, odd):
     got = read_maintained_summary(spark, state)
     assert _same_rows(got, want)
     assert got.where(F.col("nbr_vehicules") > 0).count() > 0
+
+
+def test_a_batch_cut_short_is_repeated_without_double_counting(spark, tmp_path, odd, monkeypatch):
+    t = raw_tables(spark, odd)
+    inbox = {n: str(tmp_path / "inbox" / n) for n in ("caract", "vehicules", "usagers")}
+    for n, folder in inbox.items():
+        _deliver(_split_into_files(spark, read_table(spark, odd, n), tmp_path / "arrivals" / n, 2), folder)
+    state = str(tmp_path / "state")
+    folders = [*inbox.values(), state]
+
+    def broken(*_):
+        raise OSError("executor lost after landing")
+
+    with monkeypatch.context() as m:
+        m.setattr(summary, "commune_totals", broken)
+        with pytest.raises(StreamingQueryException):
+            start_summary_stream(spark, *folders).awaitTermination()
+    start_summary_stream(spark, *folders).awaitTermination()
+    want = commune_month_summary(t["caract"], t["vehicules"], t["usagers"])
+    assert _same_rows(read_maintained_summary(spark, state), want)
+
+
+def test_a_batch_reads_only_the_slices_it_touches(spark, tmp_path):
+    rows = [("caract", f"20230000{i:05d}", "1", "01001", None, None) for i in range(3)]
+    rows += [("caract", "2022000900001", "1", "01001", None, None)]
+    schema = "source string, num_acc string, mois string, com string, sexe string, grav string"
+    keep = summary.SummaryMaintainer(str(tmp_path / "landed"), str(tmp_path / "totals"))
+    keep(spark.createDataFrame(rows, schema), 0)
+    keep(spark.createDataFrame([("usagers", "2022000900001", None, None, "1", "3")], schema), 1)
+    touched = keep.touched_rows(spark, 1)
+    assert {r["num_acc"] for r in touched.collect()} == {"2022000900001"}
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan or "PartitionFilters: [isnotnull(slice" in plan, plan
+    got = summary_of_totals(spark.read.schema(summary.TOTALS_SCHEMA).parquet(str(tmp_path / "totals")))
+    assert tuple(got.first()) == ("01", "01001", 4, 0, 1, 0, 3.0)
