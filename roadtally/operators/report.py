@@ -206,19 +206,22 @@ def unmatched_rows(summary_text: DataFrame, boundaries: DataFrame) -> DataFrame:
             .select("mois", "com_insee", "nbr_accidents"))
 
 
-def month_report(matched_full: DataFrame, month: str | None = None, min_acc: int = 1,
-                 k: int = TOP_COUNT) -> DataFrame:
+def month_report(matched_full: DataFrame, matched: DataFrame, month: str | None = None,
+                 min_acc: int = 1, k: int = TOP_COUNT) -> DataFrame:
     """Everything the monthly report shows, one row per commune above the threshold.
 
-    ``matched_full`` carries ``centroid`` and ``geometry``. Each row holds the
+    ``matched_full`` carries ``centroid`` and ``geometry``; ``matched`` is the same
+    selection without them, from which the month's totals and class edges come,
+    so that geometry is worked out once. Each row holds the
     commune's measures, its place in the ranking (``in_top`` for the first
     ``k``), map class, marker, label and GeoJSON feature, plus the month's
     headline totals, which ignore the threshold. ``month`` picks one folder
     label; without it every month is reported at once.
     """
     m = matched_full if month is None else matched_full.where(F.col("mois") == F.lit(month))
-    totals = headline_totals(m).withColumnRenamed("grav_moyenne", "month_grav_moyenne")
-    breaks = month_breaks(m, min_acc).select("mois", "breaks")
+    plain = matched if month is None else matched.where(F.col("mois") == F.lit(month))
+    totals = headline_totals(plain).withColumnRenamed("grav_moyenne", "month_grav_moyenne")
+    breaks = month_breaks(plain, min_acc).select("mois", "breaks")
     order = _by_accidents_desc((F.col("com_insee").asc(), F.col("nom_commune").asc()))
     props = F.to_json(F.struct("com_insee", "nom_commune", *MEASURES), {"ignoreNullFields": "false"})
     feature = F.concat(F.lit('{"type":"Feature","geometry":'), geometry_json(F.col("geometry")),

@@ -133,8 +133,8 @@ def raw_month_headline_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 def month_report(spark: SparkSession, tables_dir: str, month: str = "01",
                  min_acc: int = 1) -> DataFrame:
     """The whole report of one month: totals, classes, markers, ranking, features."""
-    matched = _matched(spark, tables_dir, ("centroid", "geometry"))
-    return rep.month_report(matched, month, min_acc)
+    full = _matched(spark, tables_dir, ("centroid", "geometry"))
+    return rep.month_report(full, _matched(spark, tables_dir), month, min_acc)
 
 
 def month_export_rows(spark: SparkSession, tables_dir: str, min_acc: int = 1) -> DataFrame:

@@ -125,21 +125,21 @@ def land_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
 def null_report(source: DataFrame, table_name: str, columns) -> DataFrame:
     """Per column: rows, cells NULL after landing, and cells that were tokens.
 
-    One aggregation pass over the source computes every column's counts;
-    the wide row is then unpivoted.
+    One aggregation pass over the source computes every column's counts, each
+    cell being looked up in the tokens once; the wide row is then unpivoted.
     """
     aligned = {header_name(c): c for c in source.columns}
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     for i, c in enumerate(columns):
         if c in aligned:
             v = F.col(f"`{aligned[c]}`").cast("string")
-            aggs.append(F.count_if(v.isNull() | is_token(v)).alias(f"n{i}"))
-            aggs.append(F.count_if(v.isNotNull() & is_token(v)).alias(f"t{i}"))
+            aggs.append(F.count(v).alias(f"n{i}"))
+            aggs.append(F.count_if(is_token(v)).alias(f"t{i}"))
         else:
-            aggs.append(F.count(F.lit(1)).alias(f"n{i}"))
+            aggs.append(F.lit(0).cast("long").alias(f"n{i}"))
             aggs.append(F.lit(0).cast("long").alias(f"t{i}"))
     wide = source.agg(*aggs)
-    pairs = ", ".join(f"'{c}', n{i}, t{i}" for i, c in enumerate(columns))
+    pairs = ", ".join(f"'{c}', total_rows - n{i} + t{i}, t{i}" for i, c in enumerate(columns))
     return wide.selectExpr(
         f"'{table_name}' AS table_name",
         f"stack({len(columns)}, {pairs}) AS (column_name, null_cells, token_cells)",
