@@ -19,13 +19,14 @@ from roadtally.plans import (
     batch,
     landing_jobs,
     quality_jobs,
+    record_jobs,
     report_jobs,
     summary_jobs,
     trend_jobs,
 )
 from roadtally.session import build_session
 
-_MODULES = (summary_jobs, report_jobs, quality_jobs, landing_jobs, batch, trend_jobs)
+_MODULES = (summary_jobs, report_jobs, quality_jobs, landing_jobs, batch, trend_jobs, record_jobs)
 _NOT_JOBS = {"published_summary", "boundaries", "run_summary_job", "month_summary",
              "refresh_month"}
 
