@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from roadtally.functions.codes import month_number
 from roadtally.operators.accidents import month_accident_ids, restrict_to_accidents
 from roadtally.operators.quality import quarantined_accidents
+from roadtally.operators.report import export_rows, matched_communes
 from roadtally.operators.summary import MONTH_LABELS, commune_month_summary
 from roadtally.session import new_work_dir
 from roadtally.sources import summary_store
+from roadtally.sources.boundaries import boundary_rows
+from roadtally.sources.exports import read_exports, write_exports
 from roadtally.sources.summary_store import SUMMARY_FOLDER
-from roadtally.sources.tables import raw_tables
+from roadtally.sources.tables import raw_tables, read_table
 
 QUARANTINE_FOLDER = "quarantined_accidents"
 
@@ -102,3 +105,22 @@ def month_summary_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary_store.write_months(spark, written, f"{work}/published")
     return summary_store.read_summary(spark, f"{work}/published")
 
+
+
+def monthly_reporting_run(spark: SparkSession, tables_dir: str, store_dir: str,
+                          out_dir: str = "") -> DataFrame:
+    """Publish every month in the store ``store_dir``, then export the reports from it.
+
+    Months 01 to 12 come to hold what the accident files in ``tables_dir`` give;
+    other folders of the store stay. ``tables_dir`` is only read. The export has
+    one file per reported month, under ``out_dir`` or a new work folder, and is
+    returned.
+    """
+    t = raw_tables(spark, tables_dir, ("caract", "vehicules", "usagers"))
+    summary = commune_month_summary(t["caract"], t["vehicules"], t["usagers"])
+    summary_store.write_months(spark, summary, store_dir, MONTH_LABELS)
+    matched = matched_communes(summary_store.read_text(spark, store_dir),
+                               boundary_rows(read_table(spark, tables_dir, "communes")))
+    root = out_dir or f"{new_work_dir(spark, 'export')}/export"
+    write_exports(export_rows(matched), root)
+    return read_exports(spark, root)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import report as rep
-from roadtally.operators.summary import MONTH_LABELS
 from roadtally.plans.summary_jobs import commune_month_summary_frame
 from roadtally.session import new_work_dir
 from roadtally.sources.boundaries import boundary_features, boundary_rows
@@ -13,20 +12,20 @@ from roadtally.sources.boundaries import commune_boundaries as _boundaries
 from roadtally.sources.boundaries import commune_centroids as _centroids
 from roadtally.sources import files
 from roadtally.sources.exports import read_exports, write_exports
-from roadtally.sources.summary_store import SUMMARY_FOLDER, read_text, write_months
+from roadtally.sources.summary_store import SUMMARY_FOLDER, read_text
 from roadtally.sources.tables import read_table
 
 
 def published_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published summary lines as text, ``mois`` holding the folder label.
 
-    They come from the store ``<tables_dir>/mois`` if the folder has one, else
-    from the table ``summary_files``.
+    They come from the table ``summary_files`` if the folder has one, else from
+    the month files in ``<tables_dir>/mois``.
     """
-    store = f"{tables_dir.rstrip('/')}/{SUMMARY_FOLDER}"
-    if files.exists(spark, store):
-        return read_text(spark, store)
-    return read_table(spark, tables_dir, "summary_files")
+    root = tables_dir.rstrip("/")
+    if files.exists(spark, f"{root}/summary_files.parquet"):
+        return read_table(spark, tables_dir, "summary_files")
+    return read_text(spark, f"{root}/{SUMMARY_FOLDER}")
 
 
 def boundaries(spark: SparkSession, tables_dir: str, with_centroids: bool = False) -> DataFrame:
@@ -142,17 +141,3 @@ def month_export_rows(spark: SparkSession, tables_dir: str, min_acc: int = 1) ->
     root = f"{new_work_dir(spark, 'export')}/export"
     write_exports(rep.export_rows(_matched(spark, tables_dir), min_acc), root)
     return read_exports(spark, root)
-
-
-def monthly_reporting_run(spark: SparkSession, tables_dir: str, out_dir: str = "") -> DataFrame:
-    """Publish every month in the store ``<tables_dir>/mois``, then export the reports.
-
-    Months 01 to 12 come to hold what the delivered accident files give; other
-    folders stay. The export has one file per reported month, under ``out_dir``
-    or a new work folder, and is returned.
-    """
-    write_months(spark, commune_month_summary_frame(spark, tables_dir),
-                 f"{tables_dir.rstrip('/')}/{SUMMARY_FOLDER}", MONTH_LABELS)
-    root = out_dir or f"{new_work_dir(spark, 'export')}/export"
-    write_exports(rep.export_rows(_matched(spark, tables_dir)), root)
-    return read_exports(spark, root)

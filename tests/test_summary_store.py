@@ -126,7 +126,7 @@ def test_summary_without_some_measures(spark):
 
 def test_delivered_files_give_the_same_jobs(spark, tmp_path, odd):
     """A folder of ';'-separated files and GeoJSON works like one of Parquet tables."""
-    from roadtally.plans import report_jobs, summary_jobs
+    from roadtally.plans import batch, summary_jobs
     from roadtally.sources.exports import write_geojson_layers
     folder = str(tmp_path)
     for name in ("caract", "vehicules", "usagers"):
@@ -143,7 +143,7 @@ def test_delivered_files_give_the_same_jobs(spark, tmp_path, odd):
     path.rename(tmp_path / "communes.geojson")
     a, b = (summary_jobs.commune_month_summary_frame(spark, d) for d in (folder, odd))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    rows = report_jobs.monthly_reporting_run(spark, folder)
-    again = report_jobs.monthly_reporting_run(spark, folder)
+    rows = batch.monthly_reporting_run(spark, folder, f"{folder}/mois")
+    again = batch.monthly_reporting_run(spark, folder, f"{folder}/mois")
     assert rows.count() > 0 and rows.exceptAll(again).count() == 0 == again.exceptAll(rows).count()
     assert sorted(p.name for p in (tmp_path / "mois").iterdir()) == [f"{m:02d}" for m in range(1, 13)]
