@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 
 import numpy as np
 
 _MARK = "~"
 _PROBES = ("a b", "It's\none  two", "x 12 y, z.")
+# Marks that may close a word, and those that follow another mark: they belong together.
+_CLOSING = ".,;:!?"
+_MARK_RUN = re.compile(r"(?:[^\w\s]|_)[.,;:!?] ")
 _ENCODERS: dict[int, "TextEncoder"] = {}
 
 
@@ -27,8 +32,9 @@ class TextEncoder:
 
     A tokenizer that treats white space only as a separator encodes every word
     the same wherever it stands. Words are then encoded once and looked up
-    afterwards; other tokenizers encode each text as a whole. The lookup holds
-    two generations of at most ``cache_words`` words each.
+    afterwards, without their closing marks and capitals where these don't
+    matter; other tokenizers encode each text as a whole. The lookup holds two
+    generations of at most ``cache_words`` words each.
     """
 
     def __init__(self, definition: str, cache_words: int = 300_000):
@@ -38,6 +44,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._by_word = all(
             self._ids(p) == [i for w in p.split() for i in self._ids(w)] for p in _PROBES)
+        model = [t.id for t in self._tokenizer.model.tokenize("word")]
+        self._plain_marks = all(self._ids(f"Word{c}{d}") == model + self._ids(c + d)
+                                for c in _CLOSING for d in ("", *_CLOSING))
         mark = self._ids(_MARK)
         self._mark = mark[0] if len(mark) == 1 else None
         self._cache_words = cache_words
@@ -52,46 +61,56 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _encode_words(self, words: list[str]) -> None:
-        """Add words to the lookup. Words free of the mark are encoded in one
-        call, separated by it, which is faster than a call for each."""
-        plain = [w for w in words if _MARK not in w] if self._mark is not None else []
+        """Add words to the lookup. Lower-case words go to the vocabulary model
+        itself; others free of the mark are encoded in one call, separated by it."""
+        young, tokenize = self._young, self._tokenizer.model.tokenize
+        rest = []
+        for w in words:
+            if self._plain_marks and w.isascii() and w.isalpha() and w.islower():
+                young[w] = array("I", [t.id for t in tokenize(w)]).tobytes()
+            else:
+                rest.append(w)
+        plain = [w for w in rest if _MARK not in w] if self._mark is not None else []
         if plain:
             joined = f" {_MARK} ".join(plain)
-            ids = np.array(self._tokenizer.encode_batch_fast(
-                [joined], add_special_tokens=False)[0].ids, dtype="<u4")
+            ids = np.array(self._ids(joined), dtype="<u4")
             cuts = np.flatnonzero(ids == self._mark)
             raw = ids.tobytes()
             starts = [0, *((cuts + 1) * 4).tolist()]
             ends = [*(cuts * 4).tolist(), len(raw)]
-            self._young.update(
-                (w, raw[a:b]) for w, a, b in zip(plain, starts, ends, strict=True))
-        rest = [w for w in words if _MARK in w] if self._mark is not None else words
+            young.update((w, raw[a:b]) for w, a, b in zip(plain, starts, ends, strict=True))
+        rest = [w for w in rest if _MARK in w] if self._mark is not None else rest
         if rest:
-            self._young.update(zip(rest, self._encode_each(rest), strict=True))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of one text, without added special tokens."""
+            young.update(zip(rest, self._encode_each(rest), strict=True))
+
+    def _words(self, text: str) -> list[str]:
+        """The text cut at spaces, capitals folded and closing marks set apart
+        where that leaves the ids as they are."""
+        text = text.replace("\n", " ")
+        if self._plain_marks and "<|" not in text:
+            if not _MARK_RUN.search(text):
+                for c in _CLOSING:
+                    text = text.replace(c + " ", f" {c} ")
+            text = text.encode().lower().decode()  # bytes: only A-Z are folded
+        return text.split(" ")
+
+    def _learn(self, words: set[str]) -> None:
+        """Bring all of these words into the lookup."""
+        if len(self._young) > self._cache_words:
+            self._old, self._young = self._young, {"": b""}
+        missing = words.difference(self._young)
+        known = missing.intersection(self._old)
+        self._young.update((w, self._old[w]) for w in known)
+        self._encode_words(list(missing.difference(known)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, without added special tokens."""
         if not self._by_word:
-            return self._encode_each([text])[0]
-        words = text.replace("\n", " ").split(" ")
-        young = self._young
-        try:
-            return b"".join([young[w] for w in words])
-        except KeyError:
-            pass
-        if len(young) > self._cache_words:
-            self._old, self._young = young, {"": b""}
-            young = self._young
-        new = []
-        for w in set(words):
-            if w not in young:
-                if w in self._old:
-                    young[w] = self._old[w]
-                else:
-                    new.append(w)
-        if new:
-            self._encode_words(new)
-        return b"".join([young[w] for w in words])
+            return self._encode_each(texts)
+        split = [self._words(t) for t in texts]
+        self._learn(set().union(*split))
+        find = self._young.__getitem__
+        return [b"".join(map(find, words)) for words in split]
 
 
 def encoder(definition: str) -> TextEncoder:

@@ -18,7 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.llm.encoding import encoder
+from roadtally.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
 # Text that one task packs as one block. A block leaves at most one sequence
@@ -142,18 +144,18 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int,
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+            keys, texts = batch["key"].tolist(), batch["text"].tolist()
+            for a, b in slices(texts):
                 rows = []
-                for key, text in zip(part.iloc[:, 0], part.iloc[:, 1], strict=True):
-                    ids = encode(text) + end
-                    for p, a in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[a:a + 4 * capacity]
-                        rows.append((key, p, a // 4, len(piece) // 4, piece))
+                for key, ids in zip(keys[a:b], encode(texts[a:b]), strict=True):
+                    ids += end
+                    for p, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        piece = ids[at:at + 4 * capacity]
+                        rows.append((key, p, at // 4, len(piece) // 4, piece))
                 yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.col(id_column).cast("string").alias("key"),
+    return (in_text_batches(docs).select(F.col(id_column).cast("string").alias("key"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
             .mapInPandas(cut, "key string, piece int, start long, length long, ids binary")
             .withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", id_column))

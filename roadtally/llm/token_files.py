@@ -20,7 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.llm.encoding import encoder
+from roadtally.llm.words import slices
 
 MAGIC = b"WVMATRX1"
 # Bits covered by one running count.
@@ -170,20 +172,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             return pd.DataFrame({"name": [name], "tokens": [size]})
 
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"], strict=True):
-                ids = encode(text) + end
-                keys.append(None if pd.isna(key) else str(key))
-                lengths.append(len(ids) // 4)
-                held.append(ids)
-                size += len(ids) // 4
-                if size >= file_tokens:
-                    yield file()
-                    keys, lengths, held, size, number = [], [], [], 0, number + 1
+            texts = batch["text"].tolist()
+            for a, b in slices(texts):
+                for key, ids in zip(batch["key"].iloc[a:b], encode(texts[a:b]), strict=True):
+                    keys.append(None if pd.isna(key) else str(key))
+                    held.append(ids + end)
+                    lengths.append(len(held[-1]) // 4)
+                    size += lengths[-1]
+                    if size >= file_tokens:
+                        yield file()
+                        keys, lengths, held, size, number = [], [], [], 0, number + 1
         if size:
             yield file()
 
     chars = docs.agg(F.sum(F.length(text_column) + 1)).first()[0] or 1
-    (docs.select(F.col(id_column).alias("key"),
+    (in_text_batches(docs).select(F.col(id_column).alias("key"),
                  F.coalesce(F.col(text_column), F.lit("")).alias("text"))
      .repartitionByRange(-(-chars // file_chars), "key").sortWithinPartitions("key", "text")
      .withColumn("key", F.col("key").cast("string"))

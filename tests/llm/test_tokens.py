@@ -23,9 +23,9 @@ def plain_ids(tokenizer, text):
 def test_word_lookup_equals_whole_text_encoding(tokenizer):
     encoder = TextEncoder(tokenizer, cache_words=3)
     for _ in range(2):
-        for _, text in TEXTS:
-            ids = np.frombuffer(encoder.encode(text or ""), "<u4").tolist()
-            assert ids == plain_ids(tokenizer, text)
+        found = encoder.encode([text or "" for _, text in TEXTS])
+        for (_, text), ids in zip(TEXTS, found, strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain_ids(tokenizer, text)
 
 
 @pytest.mark.parametrize("lengths", [
