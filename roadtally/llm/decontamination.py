@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.llm.words import gram_hashes, hashed_words, slices
 from roadtally.session import new_work_dir
 
@@ -121,7 +122,7 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
 
     kind = docs.schema[id_column].dataType.simpleString()
     path = new_work_dir(spark, "benchmark-candidates")
-    (docs.select(F.col(id_column).cast("string").alias("key"),
+    (in_text_batches(docs).select(F.col(id_column).cast("string").alias("key"),
                  F.coalesce(F.col(text_column), F.lit("")).alias("text"))
      .mapInPandas(candidates, f"key string, n_words long, windows {_WINDOWS}")
      .write.parquet(path))

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.session import new_work_dir
 
 PLACES = 128
@@ -160,7 +161,7 @@ def fingerprint_edits(spark: SparkSession, docs: DataFrame, id_column: str = "do
 
     chars = docs.agg(F.sum(F.length(text_column) + 1)).first()[0] or 1
     path = new_work_dir(spark, "fingerprints")
-    (docs.select(F.col(id_column).alias("id"),
+    (in_text_batches(docs).select(F.col(id_column).alias("id"),
                  F.coalesce(F.col(text_column), F.lit("")).alias("text"))
      .repartitionByRange(-(-chars // task_chars), F.desc("id"))
      .sortWithinPartitions(F.desc("id"), "text")

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.session import new_work_dir
 
 STATES = 8
@@ -33,7 +34,7 @@ CLASSES = WORD_CLASSES + ENDING_CLASSES
 END = "\n"  # stands for the end of a text; no word holds a line break
 PRIOR = 0.1
 SMOOTHING = 1000  # tokens of the overall mixture that every state is given
-# Tokens whose recursions run side by side, and documents that may seed a state.
+# Tokens whose recursions run side by side, and about how many documents may seed a state.
 BATCH_TOKENS = 400_000
 SEED_DOCS = 200
 
@@ -113,6 +114,19 @@ def _batched(sequences: list[bytes]) -> Iterator[tuple[np.ndarray, list[np.ndarr
             start, size = n + 1, 0
 
 
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Several batches at once, so that many texts of like length run together."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += int(batch["classes"].str.len().sum()) // 4
+        if size >= 8 * BATCH_TOKENS:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 class Corpus(NamedTuple):
     """Class sequences of all documents, with what the word counts say of them."""
 
@@ -184,7 +198,7 @@ def prepare_corpus(spark: SparkSession, docs: DataFrame, held_out: Column,
     frequency alone), word_score (the same given each token's class) and classes.
     """
     path = new_work_dir(spark, "numbered-words")
-    _blocks(docs.select(F.col(id_column).cast("string").alias("key"),
+    _blocks(in_text_batches(docs).select(F.col(id_column).cast("string").alias("key"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
                         held_out.alias("held")), block_chars
             ).write.option("compression", "zstd").parquet(path)
@@ -240,8 +254,10 @@ def prepare_corpus(spark: SparkSession, docs: DataFrame, held_out: Column,
 def _first_model(corpus: Corpus, states: int) -> MarkovModel:
     """States seeded by documents that differ most, out of ``SEED_DOCS`` at most."""
     overall = corpus.class_shares
-    rows = (corpus.texts.where("NOT held_out").select("classes", F.xxhash64("key").alias("place"))
-            .orderBy("place", "classes").limit(SEED_DOCS).collect())
+    train = corpus.texts.where("NOT held_out")
+    share = SEED_DOCS / max(train.count(), 1)
+    chosen = F.pmod(F.xxhash64(F.lit("seed"), "key"), F.lit(1 << 30)) < share * 2**30
+    rows = train.where(chosen).select("classes").limit(2 * SEED_DOCS).collect()
     seen = np.array([np.bincount(np.frombuffer(r["classes"], np.int32), minlength=CLASSES)
                      for r in rows]).reshape(len(rows), CLASSES)
     emits = np.tile(overall[:, None], (1, states))
@@ -266,7 +282,7 @@ def train(corpus: Corpus, states: int = STATES, passes: int = PASSES) -> MarkovM
         def expect(batches: Iterator[pd.DataFrame],
                    model: MarkovModel = model) -> Iterator[pd.DataFrame]:
             counts = ExpectedCounts(states)
-            for batch in batches:
+            for batch in _gathered(batches):
                 for _, sequences in _batched(batch["classes"].tolist()):
                     log_likelihoods(model, sequences, counts)
             # Rows after the classes hold the moves from each state, then the starts.
@@ -291,7 +307,7 @@ def score(corpus: Corpus, model: MarkovModel) -> DataFrame:
     columns = [c for c in corpus.texts.columns if c != "classes"]
 
     def recurse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _gathered(batches):
             found = np.zeros(len(batch))
             for at, sequences in _batched(batch["classes"].tolist()):
                 found[at] = log_likelihoods(model, sequences) / np.log(10)

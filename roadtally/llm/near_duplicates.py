@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.llm.components import connected
 from roadtally.llm.words import gram_hashes, hashed_words, mixed, slices
 from roadtally.session import new_work_dir
@@ -142,7 +143,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = THR
 
     text = F.coalesce(F.col(text_column), F.lit(""))
     path = new_work_dir(spark, "signatures")
-    (docs.select(F.col(id_column).cast("string").alias("key"), text.alias("text"),
+    (in_text_batches(docs).select(F.col(id_column).cast("string").alias("key"), text.alias("text"),
                  F.xxhash64(text).alias("text_key"))
      .mapInPandas(sign, "key string, text_key long, item long, paths array<long>")
      .write.parquet(path))
