@@ -15,10 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.llm.words import hashed_words, slices
 
 UNKNOWN = "und"
-# Labelled documents that the model is fitted on: those with the least hashed id.
+# Labelled documents that the model is fitted on, about so many, by hashed id.
 SAMPLE_DOCS = 6000
 # Most frequent words kept for each language, and the longest n-gram.
 LANGUAGE_WORDS = 30_000
@@ -73,7 +74,7 @@ class LanguageModel:
                     letters = any(c.isalpha() for c in word)
                     fallen[key] = self.unseen(word) if letters else np.zeros_like(scores[i])
                 scores[i] = fallen[key]
-            if len(fallen) > 200_000:
+            if len(fallen) > 50_000:
                 fallen.clear()
             sums = np.zeros((len(words.hashes) + 1, len(self.languages)))
             np.cumsum(scores[back], axis=0, out=sums[1:], dtype=np.float64)
@@ -98,16 +99,17 @@ def _log_shares(counts: pd.DataFrame, key: str, languages: list[str]) -> dict[st
 def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
                        language_words: int = LANGUAGE_WORDS, id_column: str = "doc_id",
                        text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
-    """Fit on at most ``sample_docs`` whole documents that have a text and a language.
+    """Fit on about ``sample_docs`` whole documents that have a text and a language.
 
     Spark counts the words; the driver gets at most ``language_words`` counts a
     language and derives the n-grams from them. Without labelled rows every
     prediction is ``und``.
     """
-    sample = (labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull())
-              .select(F.col(lang_column).alias("lang"), F.lower(text_column).alias("text"),
-                      F.xxhash64(F.col(id_column), F.col(text_column)).alias("place"))
-              .orderBy("place").limit(sample_docs))
+    named = labelled.where(F.col(lang_column).isNotNull())
+    share = sample_docs / max(named.count(), 1)
+    chosen = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_column)), F.lit(1 << 30)) < share * 2**30
+    sample = (named.where(F.col(text_column).isNotNull() & chosen)
+              .select(F.col(lang_column).alias("lang"), F.lower(text_column).alias("text")))
     words = (sample.select("lang", F.explode(F.regexp_extract_all(
                 "text", F.lit(r"([0-9a-z\x{80}-\x{10FFFF}]+)"), F.lit(1))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
@@ -143,6 +145,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(model.predict(texts.fillna("").tolist()), columns=["lang", "score"])
 
-    found = docs.withColumn("_language", predict(F.col(text_column)))
+    # Otherwise Spark would repeat the prediction in filters on its columns.
+    once = predict.asNondeterministic()
+    found = in_text_batches(docs).withColumn("_language", once(F.col(text_column)))
     return (found.withColumn("lang_pred", F.col("_language.lang"))
             .withColumn("score", F.col("_language.score")).drop("_language"))

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.session import new_work_dir
 
 # A host needs this many pages for a template, and a token this share of them.
@@ -208,7 +209,7 @@ def extract_articles(spark: SparkSession, pages: DataFrame, id_column: str = "pa
     """
     page = F.coalesce(F.col(html_column), F.lit(""))
     path = new_work_dir(spark, "page-templates")
-    deduce_templates(pages.select(
+    deduce_templates(in_text_batches(pages).select(
         _host(F.col(url_column)).alias("host"), F.xxhash64(F.col(id_column), page).alias("page_key"),
         page.alias("html"))).write.parquet(path)
     templates = spark.read.parquet(path).withColumnRenamed("host", "_host")
@@ -224,6 +225,8 @@ def extract_articles(spark: SparkSession, pages: DataFrame, id_column: str = "pa
             out.append(article_text(source, known[key]))
         return pd.Series(out, dtype=object)
 
+    # Otherwise Spark would repeat the extraction for each use of the text.
+    once = extract.asNondeterministic()
     return (pages.drop("text").withColumn("_host", _host(F.col(url_column)))
-            .join(templates, "_host", "left").withColumn("text", extract(page, F.col("marks")))
+            .join(templates, "_host", "left").withColumn("text", once(page, F.col("marks")))
             .drop("_host", "marks"))

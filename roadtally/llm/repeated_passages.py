@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.batches import in_text_batches
 from roadtally.llm.words import slices, span_hashes
 from roadtally.session import new_work_dir
 
@@ -93,7 +94,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int
                     "digests": [np.unique(digests[i:j]) for i, j in
                                 zip(bounds[:-1], bounds[1:], strict=True)]})
 
-    rows = (docs.where(F.length(text_column) > 0)
+    rows = (in_text_batches(docs).where(F.length(text_column) > 0)
             .select(key.alias("key"), F.col(text_column).alias("text"))
             .mapInPandas(digest, "key long, digests array<long>")
             .select("key", F.explode("digests").alias("digest")))
@@ -108,8 +109,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int
         kept, removed = _cut(texts.fillna("").tolist(), digests.tolist(), least_words)
         return pd.DataFrame({"text": kept, "removed": removed})
 
+    # Otherwise Spark would repeat the work in filters on its columns.
+    once = cut.asNondeterministic()
     found = (docs.withColumn("_key", key).join(repeated, "_key", "left")
-             .withColumn("_cut", cut(F.col(text_column), F.col("_digests"))))
+             .withColumn("_cut", once(F.col(text_column), F.col("_digests"))))
     columns = [F.when(F.col(text_column).isNotNull(), F.col("_cut.text")).alias(c)
                if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
     return found.select(*columns, F.col("_cut.removed").alias("removed"))
