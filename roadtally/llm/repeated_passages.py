@@ -1,9 +1,10 @@
-"""Passages that repeat across documents, found by content-defined chunking.
+"""Passages that repeat across documents, found exactly to the word.
 
-A gear rolling hash over the last bytes decides where a chunk ends, so chunks
-fall into step again after any insertion. Line ends close a chunk too. A chunk
-whose digest an earlier document has is repeated; a long enough run of repeated
-chunks is a repeated passage, and is cut from all documents but the first.
+Every run of ``least_words`` words has a mark, the least hash among its shorter
+word runs. Equal runs have equal marks, and neighbouring runs mostly share one,
+so a text is a short list of stretches of one mark each. Stretches whose mark no
+other document has are settled. Of the others, equal ones are settled as a whole,
+and one of each kind is compared with the other kinds run by run.
 """
 
 from __future__ import annotations
@@ -12,107 +13,162 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm.batches import in_text_batches
-from roadtally.llm.words import slices, span_hashes
+from roadtally.llm.decontamination import fingerprints
+from roadtally.llm.words import gram_hashes, hashed_words, mixed, slices
 from roadtally.session import new_work_dir
 
-# Words that a run of whole repeated chunks must have. The chunks at a passage's
-# ends reach beyond it, so a repeated passage of 50 words holds a shorter run.
-LEAST_WORDS = 30
-# One in so many gaps between words ends a chunk.
-GAPS = 5
-WINDOW = 16
-
-_GEAR = np.random.default_rng(23).integers(0, 2**32, 256, dtype=np.uint32)
-
-
-def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chunks of several texts: digests, starts, ends (bytes in ``data``),
-    the first chunk of each text and one past the last, and ``data``."""
-    gap = b"\0" * WINDOW  # keeps the hash of a text apart from the text before it
-    parts = [t.encode() for t in texts]
-    data = np.frombuffer(gap + gap.join(parts), np.uint8)
-    sizes = np.array([len(p) for p in parts], np.int64)
-    firsts = np.cumsum(sizes + WINDOW) - sizes
-    rolled = _GEAR[data]
-    for shift in (1, 2, 4, 8):
-        rolled[shift:] = rolled[shift:] + (rolled[:-shift] << np.uint32(shift))
-    line = data == 10
-    cut = line | ((data == 32) & (rolled < np.uint32(2**32 // GAPS)))
-    ends = np.union1d(np.flatnonzero(cut) + 1, (firsts + sizes)[sizes > 0])
-    starts = np.maximum(np.concatenate([[0], ends[:-1]]), firsts[
-        np.searchsorted(firsts, ends - 1, side="right") - 1])
-    bounds = np.searchsorted(ends, np.append(firsts, len(data) + 1), side="right")
-    digests = span_hashes(data, starts, ends) if len(ends) else np.zeros(0, np.uint64)
-    return digests.view(np.int64), starts, ends, bounds, data
-
-
-def _cut(texts: list[str], repeated: list[np.ndarray | None],
+# Successive words that two documents must share.
+LEAST_WORDS = 50
+
+
+def stretches(texts: list[str], least_words: int) -> tuple[np.ndarray, ...]:
+    """The stretches of runs with one mark: text, first run, runs, mark, and a
+    hash of all words."""
+    words = hashed_words(texts, as_written=True)
+    at = np.arange(max(len(words.hashes) - least_words + 1, 0))
+    text = np.searchsorted(words.bounds, at, side="right") - 1
+    inside = at + least_words <= words.bounds[text + 1]
+    at, text = at[inside], text[inside]
+    marks = fingerprints(words.hashes, least_words)[at]
+    runs = gram_hashes(words.hashes, least_words)[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
+    heads = np.flatnonzero(new)
+    sizes = np.diff(heads, append=len(at))
+    place = np.arange(len(at)) - np.repeat(heads, sizes)
+    runs = runs * (2 * place + 1).astype(np.uint64)
+    hashes = mixed(np.add.reduceat(runs, heads) + sizes.astype(np.uint64)) if len(at) else runs
+    return (text[heads], at[heads] - words.bounds[text[heads]], sizes,
+            marks[heads].view(np.int64), hashes.view(np.int64))
+
+
+def _spans() -> Column:
+    """The rows' stretches in one array, each as first run * 2^32 + runs."""
+    return F.collect_set(F.shiftleft(F.col("at").cast("long"), 32) + F.col("runs")).alias("_spans")
+
+
+def _without(text: str, starts: np.ndarray, ends: np.ndarray, spans: np.ndarray,
+             least_words: int) -> tuple[str, list[str]]:
+    """The text without the words of some runs, and what was cut."""
+    first, runs = spans >> 32, spans & 0xFFFFFFFF
+    steps = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(steps, first, 1)
+    np.add.at(steps, first + runs + least_words - 1, -1)
+    repeated = (np.cumsum(steps[:-1]) > 0).view(np.int8)
+    edges = np.flatnonzero(np.diff(repeated, prepend=0, append=0))
+    raw, out, removed, done = text.encode(), [], [], 0
+    for i, j in edges.reshape(-1, 2).tolist():
+        begin = int(starts[i]) if i else 0
+        end = int(starts[j]) if j < len(starts) else len(raw)
+        # White space on one side goes too, but not the end of a line begun before.
+        if i and (j == len(starts) or b"\n" in raw[ends[j - 1]:end]) and (
+                b"\n" not in raw[ends[i - 1]:begin]):
+            begin, end = int(ends[i - 1]), int(ends[j - 1])
+        out.append(raw[done:begin].decode())
+        removed.append(raw[begin:end].decode())
+        done = end
+    return "".join(out) + raw[done:].decode(), removed
+
+
+def _cut(texts: list[str], spans: list[np.ndarray | None],
          least_words: int) -> tuple[list[str], list[list[str]]]:
     """The texts without their repeated passages, and those passages."""
     kept, removed = list(texts), [[] for _ in texts]
-    chosen = [i for i, r in enumerate(repeated) if r is not None and len(r)]
+    chosen = [i for i, s in enumerate(spans) if s is not None and len(s)]
     for a, b in slices([texts[i] for i in chosen]):
-        digests, starts, ends, bounds, data = chunks([texts[i] for i in chosen[a:b]])
-        raw = data.tobytes()
+        words = hashed_words([texts[i] for i in chosen[a:b]], as_written=True)
+        before = 0
         for k, i in enumerate(chosen[a:b]):
-            lo, hi = int(bounds[k]), int(bounds[k + 1])
-            flags = np.isin(digests[lo:hi], repeated[i])
-            edges = np.flatnonzero(np.diff(flags.view(np.int8), prepend=0, append=0)) + lo
-            out, at = [], int(starts[lo])
-            for first, last in edges.reshape(-1, 2).tolist():
-                span = raw[int(starts[first]):int(ends[last - 1])].decode()
-                if len(span.split()) >= least_words:
-                    out.append(raw[at:int(starts[first])].decode())
-                    removed[i].append(span)
-                    at = int(ends[last - 1])
-            if removed[i]:
-                kept[i] = "".join(out) + raw[at:int(ends[hi - 1])].decode()
+            own = slice(words.bounds[k], words.bounds[k + 1])
+            kept[i], removed[i] = _without(texts[i], words.starts[own] - before,
+                                           words.ends[own] - before, spans[i], least_words)
+            before += len(texts[i].encode()) + 1
     return kept, removed
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int = LEAST_WORDS,
-                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut from the text, and listed in ``removed``.
+def _repeated_runs(spark: SparkSession, texts: DataFrame, least_words: int) -> DataFrame:
+    """The runs that a text with a lower key has too: key, at (first run), runs."""
 
-    Of the documents that hold a passage, the one with the least hashed id keeps
-    it. Other text stays as it is, byte for byte; null texts stay null. Rows
-    equal in id and text get the same result.
-    """
-    key = F.xxhash64(F.col(id_column), F.col(text_column))
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = batch["text"].tolist()
+            for a, b in slices(own):
+                text, at, runs, marks, hashes = stretches(own[a:b], least_words)
+                yield pd.DataFrame({"key": batch["key"].to_numpy()[a:b][text], "at": at,
+                                    "runs": runs, "mark": marks, "hash": hashes})
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in slices(texts):
-                digests, _, _, bounds, _ = chunks(texts[a:b])
+                words = hashed_words(texts[a:b], as_written=True)
+                runs, spans = gram_hashes(words.hashes, least_words), batch["_spans"].iloc[a:b]
+                at = [np.concatenate([np.arange(s >> 32, (s >> 32) + (s & 0xFFFFFFFF))
+                                      for s in own.tolist()]) for own in spans]
+                sizes = [len(x) for x in at]
+                places = np.concatenate(at)
                 yield pd.DataFrame({
-                    "key": batch["key"].iloc[a:b].to_numpy(),
-                    "digests": [np.unique(digests[i:j]) for i, j in
-                                zip(bounds[:-1], bounds[1:], strict=True)]})
-
-    rows = (in_text_batches(docs).where(F.length(text_column) > 0)
-            .select(key.alias("key"), F.col(text_column).alias("text"))
-            .mapInPandas(digest, "key long, digests array<long>")
-            .select("key", F.explode("digests").alias("digest")))
-    path = new_work_dir(spark, "first-chunks")
-    (rows.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-     .where("first < last").select("digest", "first").write.parquet(path))
-    repeated = (rows.join(spark.read.parquet(path), "digest").where("key > first")
-                .groupBy(F.col("key").alias("_key")).agg(F.collect_set("digest").alias("_digests")))
+                    "key": np.repeat(batch["key"].to_numpy()[a:b], sizes), "at": places,
+                    "hash": runs[places + np.repeat(words.bounds[:-1], sizes)].view(np.int64)})
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = new_work_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    rows = stored(texts.mapInPandas(cut, "key long, at int, runs int, mark long, hash long"),
+                  "stretches")
+    shared = stored(rows.groupBy("mark").agg(
+        F.min("key").alias("first"), F.max("key").alias("last"),
+        (F.min("hash") < F.max("hash")).alias("differ"))
+        .where("first < last").select("mark", "differ"), "shared-marks")
+    found = stored(rows.join(shared, "mark"), "shared-stretches")
+    firsts = stored(found.groupBy("mark", "hash").agg(F.min("key").alias("first")),
+                    "first-stretches")
+    # The first text with a stretch stands for all that have it.
+    settled = stored(found.join(firsts, ["mark", "hash"]).where("key > first OR differ")
+                     .select("key", "at", "runs", (F.col("key") > F.col("first")).alias("whole")),
+                     "settled-stretches")
+    unsettled = stored(settled.where("NOT whole").groupBy("key").agg(_spans()), "unsettled")
+    runs = stored(texts.join(unsettled, "key").mapInPandas(single, "key long, at int, hash long"),
+                  "runs")
+    firsts = stored(runs.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                    .where("first < last").select("hash", "first"), "first-runs")
+    return (settled.where("whole").select("key", "at", "runs")
+            .unionByName(runs.join(firsts, "hash").where("key > first")
+                         .select("key", "at", F.lit(1).alias("runs"))))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int = LEAST_WORDS,
+                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut from the text, and listed in ``removed``.
+
+    A passage is any run of at least ``least_words`` words, as written between
+    white space, that another document has in the same order. Of the documents
+    that hold it, the one with the least hashed id keeps it. Other text stays as
+    it is, byte for byte; null texts stay null. Rows equal in id and text get the
+    same result.
+    """
+    key = F.xxhash64(F.col(id_column), F.col(text_column))
+    texts = (in_text_batches(docs).where(F.length(text_column) > 0)
+             .select(key.alias("key"), F.col(text_column).alias("text")))
+    path = new_work_dir(spark, "repeated-runs")
+    (_repeated_runs(spark, texts, least_words).groupBy(F.col("key").alias("_key")).agg(_spans())
+     .write.parquet(path))
 
     @F.pandas_udf("text string, removed array<string>")
-    def cut(texts: pd.Series, digests: pd.Series) -> pd.DataFrame:
-        kept, removed = _cut(texts.fillna("").tolist(), digests.tolist(), least_words)
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        kept, removed = _cut(texts.fillna("").tolist(), spans.tolist(), least_words)
         return pd.DataFrame({"text": kept, "removed": removed})
 
     # Otherwise Spark would repeat the work in filters on its columns.
     once = cut.asNondeterministic()
-    found = (docs.withColumn("_key", key).join(repeated, "_key", "left")
-             .withColumn("_cut", once(F.col(text_column), F.col("_digests"))))
+    found = (docs.withColumn("_key", key).join(spark.read.parquet(path), "_key", "left")
+             .withColumn("_cut", once(F.col(text_column), F.col("_spans"))))
     columns = [F.when(F.col(text_column).isNotNull(), F.col("_cut.text")).alias(c)
                if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
     return found.select(*columns, F.col("_cut.removed").alias("removed"))

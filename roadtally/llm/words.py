@@ -15,6 +15,8 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
+_NOT_SPACE = np.ones(256, bool)
+_NOT_SPACE[9:14] = _NOT_SPACE[28:33] = False
 # A random number for each byte at each of 64 places in a word.
 _PLACES = 64
 _CODES = np.random.default_rng(71).integers(0, 2**64, _PLACES * 256, dtype=np.uint64)
@@ -62,11 +64,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(np.add.reduceat(codes, heads) + sizes.astype(np.uint64))
 
 
-def hashed_words(texts: list[str]) -> Words:
-    """The words of a list of texts, in order."""
+def hashed_words(texts: list[str], as_written: bool = False) -> Words:
+    """The words of a list of texts, in order.
+
+    Words ``as_written`` are whatever stands between ASCII white space, unfolded.
+    """
     parts = [t.encode() for t in texts]
-    data = _FOLD[np.frombuffer(b"\n".join(parts), np.uint8)]
-    inside = _IN_WORD[data]
+    data = np.frombuffer(b"\n".join(parts), np.uint8)
+    data = data if as_written else _FOLD[data]
+    inside = (_NOT_SPACE if as_written else _IN_WORD)[data]
     edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
     starts, ends = edges[::2], edges[1::2]
     firsts = np.cumsum([0, *[len(p) + 1 for p in parts]])

@@ -48,3 +48,16 @@ def benchmark_hits(text, items, window=10):
                     hit.update(range(i, i + n))
                     found.add(str(item))
     return len(own), len(hit), sorted(found)
+
+
+def without_repeats(texts, keys, least):
+    """The words of each text outside runs that a text with a lower key has."""
+    own = [(t or "").split() for t in texts]
+    runs = [[tuple(w[i:i + least]) for i in range(len(w) - least + 1)] for w in own]
+    first = {}
+    for key, found in zip(keys, runs, strict=True):
+        for run in found:
+            first[run] = min(key, first.get(run, key))
+    cut = [{i + d for i, run in enumerate(found) if first[run] < key for d in range(least)}
+           for key, found in zip(keys, runs, strict=True)]
+    return [[x for i, x in enumerate(w) if i not in c] for w, c in zip(own, cut, strict=True)]

@@ -80,11 +80,33 @@ def test_a_repeated_passage_stays_in_one_document_only(spark):
             a, b = own[i]
             left = rows[i]["text"]
             assert left.startswith(a) and left.endswith(f"{b}\n{line}")
-            if i not in holders:  # whole chunks go, so a few words of the passage may stay
-                assert len(left.split()) < len(f"{a} {b} {line}".split()) + 40
+            if i not in holders:
+                assert left == f"{a} {b}\n{line}"
                 assert len(rows[i]["removed"]) == 1 and rows[i]["removed"][0] in texts[i]
 
 
+def test_passages_inside_a_paragraph_are_found_at_the_least_length(spark):
+    passages = [prose(50) for _ in range(100)]
+    texts = [f"{prose(40)} {p} {prose(40)}" for p in passages for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in
+            repeated_passages.cut_repeated_passages(spark, docs).collect()}
+    for i, p in enumerate(passages):
+        assert (p in rows[2 * i]) != (p in rows[2 * i + 1])
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    texts = [" ".join(RNG.choices("ab", k=RNG.randint(0, 60))) for _ in range(60)]
+    texts += [texts[3], f"{texts[4]} {texts[5]}", "a " * 40, "a " * 30, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keys = [r[0] for r in docs.selectExpr("doc_id", "xxhash64(doc_id, text) AS key")
+            .orderBy("doc_id").select("key").collect()]
+    wanted = brute.without_repeats(texts, keys, 9)
+    for r in repeated_passages.cut_repeated_passages(spark, docs, 9).collect():
+        assert (r["text"] or "").split() == wanted[r["doc_id"]]
+        assert len(r["text"] or "") + sum(map(len, r["removed"])) == len(texts[r["doc_id"]] or "")
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     items = [(i, prose(RNG.choice([3, 9, 10, 11, 40]))) for i in range(12)]
     items += [(50, None), (51, "?!"), (52, items[0][1]), (None, prose(20))]
