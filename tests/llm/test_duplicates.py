@@ -95,6 +95,15 @@ def test_passages_inside_a_paragraph_are_found_at_the_least_length(spark):
         assert (p in rows[2 * i]) != (p in rows[2 * i + 1])
 
 
+def test_a_text_of_lines_from_many_documents_stays(spark):
+    lines = [[prose(12) for _ in range(6)] for _ in range(30)]
+    texts = ["\n".join(own) for own in lines]
+    texts += ["\n".join(lines[i + k][k] for k in range(6)) for i in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in repeated_passages.cut_repeated_passages(spark, docs).collect():
+        assert r["text"] == texts[r["doc_id"]] and not r["removed"]
+
+
 def test_repeated_runs_equal_brute_force(spark):
     texts = [" ".join(RNG.choices("ab", k=RNG.randint(0, 60))) for _ in range(60)]
     texts += [texts[3], f"{texts[4]} {texts[5]}", "a " * 40, "a " * 30, None]
