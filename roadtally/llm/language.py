@@ -19,7 +19,8 @@ from roadtally.llm.batches import in_text_batches
 from roadtally.llm.words import hashed_words, slices
 
 UNKNOWN = "und"
-# Labelled documents that the model is fitted on, about so many, by hashed id.
+# Labelled documents of each language that the model is fitted on, about so many,
+# by hashed id. Languages with fewer documents are read whole.
 SAMPLE_DOCS = 6000
 # Most frequent words kept for each language, and the longest n-gram.
 LANGUAGE_WORDS = 30_000
@@ -99,17 +100,20 @@ def _log_shares(counts: pd.DataFrame, key: str, languages: list[str]) -> dict[st
 def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
                        language_words: int = LANGUAGE_WORDS, id_column: str = "doc_id",
                        text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
-    """Fit on about ``sample_docs`` whole documents that have a text and a language.
+    """Fit on about ``sample_docs`` whole documents of each language.
 
     Spark counts the words; the driver gets at most ``language_words`` counts a
     language and derives the n-grams from them. Without labelled rows every
     prediction is ``und``.
     """
-    named = labelled.where(F.col(lang_column).isNotNull())
-    share = sample_docs / max(named.count(), 1)
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_column)), F.lit(1 << 30)) < share * 2**30
-    sample = (named.where(F.col(text_column).isNotNull() & chosen)
-              .select(F.col(lang_column).alias("lang"), F.lower(text_column).alias("text")))
+    named = (labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
+             .select(F.col(lang_column).alias("lang"), F.col(id_column).alias("id"),
+                     F.col(text_column).alias("text")))
+    large = named.groupBy("lang").agg(F.count("*").alias("docs")).where(F.col("docs") > sample_docs)
+    place = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 30)) / (1 << 30)
+    sample = (named.join(F.broadcast(large), "lang", "left")
+              .where(F.col("docs").isNull() | (place * F.col("docs") < sample_docs))
+              .select("lang", F.lower("text").alias("text")))
     words = (sample.select("lang", F.explode(F.regexp_extract_all(
                 "text", F.lit(r"([0-9a-z\x{80}-\x{10FFFF}]+)"), F.lit(1))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))

@@ -33,6 +33,16 @@ def test_unseen_words_fall_back_to_their_pieces(spark):
     assert {r["lang_pred"] for r in found if r["doc_id"] >= 200} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, prose(lang, 40), lang) for i, lang in enumerate(["aa", "bb"] * 400 + ["cc"] * 3)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(labelled, sample_docs=60)
+    assert model.languages == ["aa", "bb", "cc"]
+    wanted = ["aa", "bb", "cc"] * 30
+    found = [lang for lang, _ in model.predict([prose(lang, 12) for lang in wanted])]
+    assert sum(a == b for a, b in zip(found, wanted, strict=True)) >= 88
+
+
 def test_without_labels_every_language_is_unknown(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.fit_language_model(empty)
