@@ -52,12 +52,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no ten successive words with the benchmark.
+    """Documents that share no ten successive words, and no whole shorter item,
+    with the benchmark.
 
-    Benchmark items of fewer words are too short to tell a leak from chance.
+    Short items that documents also hold by chance do not count.
     """
-    hits = decontamination.benchmark_hits(spark, docs, read_table(spark, sf_dir, "benchmark"),
-                                          short_items=False)
+    items = decontamination.telling_items(spark, docs, read_table(spark, sf_dir, "benchmark"))
+    hits = decontamination.benchmark_hits(spark, docs, items)
     leaked = hits.where("n_hit > 0").select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 

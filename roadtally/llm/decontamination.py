@@ -8,6 +8,7 @@ comparing, and these are then joined to the benchmark's by their exact words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from roadtally.session import new_work_dir
 WINDOW_WORDS = 10
 # Size of the bit filter, which every task holds: 512 KB however large the benchmark.
 FILTER_BITS = 1 << 22
+# A short item tells a leak if chance would put it into the corpus less often than this.
+CHANCE = 0.001
 
 _WINDOWS = "array<struct<at:int,size:int,words:string>>"
 
@@ -42,12 +45,12 @@ def _window_words(data: bytes, starts: np.ndarray, ends: np.ndarray, at: int, si
                                                        strict=True))
 
 
-def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS, short_items: bool = True,
+def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS,
                       id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """The benchmark's windows: item (as text), size, words, and their fingerprint.
 
-    An item shorter than ``window`` words is one window, or none if
-    ``short_items`` is false; one without words, or with a null text, has none.
+    An item shorter than ``window`` words is one window; one without words, or
+    with a null text, has none.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,7 +60,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS, short_it
                 words = hashed_words([text])
                 n = len(words.hashes)
                 size, data = min(n, window), words.data.tobytes()
-                if size == window or (size and short_items):
+                if size:
                     marks = fingerprints(words.hashes, size).view(np.int64)
                     rows += [(item, size, _window_words(data, words.starts, words.ends, i, size),
                               int(marks[i])) for i in range(n - size + 1)]
@@ -80,9 +83,63 @@ def _filter_words(windows: DataFrame, bits: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
+def telling_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
+                  window: int = WINDOW_WORDS, chance: float = CHANCE, text_column: str = "text",
+                  filter_bits: int = FILTER_BITS) -> DataFrame:
+    """``benchmark`` without the short items that documents also hold by chance.
+
+    An item of fewer than ``window`` words goes if its words are so frequent in
+    ``docs`` that, in random order, they would meet there ``chance`` times or more.
+    A single word always goes. Both tables have their texts in ``text_column``.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = hashed_words(batch["text"].tolist())
+            sizes = np.diff(words.bounds)
+            short = np.repeat(sizes < window, sizes)
+            yield pd.DataFrame({"text": np.repeat(batch["text"].to_numpy(), sizes)[short],
+                                "mark": words.hashes.view(np.int64)[short]})
+
+    path = new_work_dir(spark, "short-items")
+    (benchmark.where(F.length(text_column) > 0).select(F.col(text_column).alias("text")).distinct()
+     .mapInPandas(split, "text string, mark long").write.parquet(path))
+    short = spark.read.parquet(path)
+    if short.isEmpty():
+        return benchmark
+    wanted = _filter_words(short, filter_bits)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for a, b in slices(texts):
+                marks = hashed_words(texts[a:b]).hashes
+                place = marks & np.uint64(filter_bits - 1)
+                hit = wanted[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)
+                found, n = np.unique(marks[hit.astype(bool)], return_counts=True)
+                # Mark 0 counts all words.
+                yield pd.DataFrame({"mark": np.append(found.view(np.int64), 0),
+                                    "n": np.append(n, len(marks))})
+
+    path = new_work_dir(spark, "word-counts")
+    (in_text_batches(docs).where(F.length(text_column) > 0)
+     .select(F.col(text_column).alias("text")).mapInPandas(count, "mark long, n long")
+     .groupBy("mark").agg(F.sum("n").alias("n")).write.parquet(path))
+    counts = spark.read.parquet(path)
+    total = max((r["n"] for r in counts.where("mark = 0").collect()), default=0)
+    if not total:
+        return benchmark
+    share = F.log(F.coalesce("n", F.lit(1)) / total)
+    usual = (short.join(counts, "mark", "left").groupBy("text")
+             .agg(F.sum(share).alias("share"), F.count("*").alias("words"))
+             .where((F.col("words") == 1) | (F.col("share") + math.log(total) >= math.log(chance)))
+             .select(F.col("text").alias(text_column)))
+    return benchmark.join(usual, text_column, "left_anti")
+
+
 def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
-                   window: int = WINDOW_WORDS, short_items: bool = True,
-                   id_column: str = "doc_id", text_column: str = "text",
+                   window: int = WINDOW_WORDS, id_column: str = "doc_id",
+                   text_column: str = "text",
                    filter_bits: int = FILTER_BITS) -> DataFrame:
     """For every document: the id column, n_words, n_hit and items.
 
@@ -92,7 +149,7 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     texts have no words.
     """
     path = new_work_dir(spark, "benchmark-windows")
-    benchmark_windows(benchmark, window, short_items).write.parquet(path)
+    benchmark_windows(benchmark, window).write.parquet(path)
     windows = spark.read.parquet(path)
     wanted = _filter_words(windows, filter_bits)
     # At most ``window`` values.

@@ -44,3 +44,15 @@ def test_each_stage_takes_out_its_own_kind(spark, tmp_path):
     assert set(kept["benchmark"]) == set(range(32))
     packed = corpus_pipeline.run(spark, tables)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(range(32))
+
+
+def test_documents_that_quote_a_short_question_go(spark, tmp_path):
+    question, common = prose("bb", 9), "ka lo"
+    texts = [f"{prose('aa', 40)} {common} {prose('aa', 40)} {common}" for _ in range(20)]
+    texts += [f"{prose('aa', 30)} {question}? {prose('aa', 30)}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, question), (2, common), (3, texts[4].split()[0]), (4, None), (5, prose("bb", 30))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.without_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in kept} == {*range(20), 21}
