@@ -7,20 +7,25 @@ checksums that are cheap to store and to compare.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm import (
     decontamination,
+    fill_in_middle,
     fingerprints,
     language,
     markov,
+    mixing,
     near_duplicates,
     packing,
     page_text,
     repeated_passages,
     sharding,
     token_files,
+    vector_codes,
 )
 from roadtally.llm.encoding import read_tokenizer, tokenizer_file
 from roadtally.session import new_work_dir
@@ -114,3 +119,33 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of each web page."""
     found = page_text.extract_articles(spark, read_table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document rearranged to train the filling of gaps, and restored again."""
+    pieces = fill_in_middle.rearranged_pieces(read_table(spark, tables_dir, "documents"))
+    return fill_in_middle.restored_digests(pieces).select(
+        F.col("key").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+        "output_sha256", "restored_sha256")
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mixture of weighted sources takes."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size"))
+    return mixing.mix_sources(spark, docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as sixteen one-byte codes, with its error and that of its label."""
+    coded, books = vector_codes.encode_vectors(
+        spark, read_table(spark, tables_dir, "embeddings"), keep=("label",))
+    path = new_work_dir(spark, "vector-codes")
+    coded.write.parquet(path)
+    coded = spark.read.parquet(path)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
