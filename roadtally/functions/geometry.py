@@ -95,6 +95,31 @@ def _polygon_moments(polygon: Column) -> Column:
     return F.aggregate(rings, _zero_moments(), add)
 
 
+def ring_edges(ring: Column) -> Column:
+    """The edges of a ring as structs (x1, y1, x2, y2), the last one closing it."""
+    following = F.concat(F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(1))), F.slice(ring, 1, 1))
+    return F.zip_with(ring, following, lambda p, q: F.struct(
+        p.getItem(0).alias("x1"), p.getItem(1).alias("y1"),
+        q.getItem(0).alias("x2"), q.getItem(1).alias("y2")))
+
+
+def inside_rings(rings: Column, x: Column, y: Column) -> Column:
+    """True for a point inside the first ring and in none of the others.
+
+    Each ring is given by its edges, of which those that don't reach the height
+    ``y`` may be missing. A line from the point to the right crosses a ring's
+    edges an odd number of times if the point is inside.
+    """
+
+    def crossed(e):
+        at = e["x1"] + F.try_divide((e["x2"] - e["x1"]) * (y - e["y1"]), e["y2"] - e["y1"])
+        return ((e["y1"] > y) != (e["y2"] > y)) & (x < at)
+
+    return F.forall(
+        F.transform(rings, lambda ring, i: (F.size(F.filter(ring, crossed)) % 2 == 1) == (i == 0)),
+        lambda as_wanted: as_wanted)
+
+
 def area_moments(polygons: Column) -> Column:
     """struct(area, mx, my) summed over the parts of a multipolygon.
 

@@ -18,6 +18,13 @@ def decimal_number(c: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def decimal_comma(text: Column) -> Column:
+    """A number written with a decimal comma as an exact decimal, else NULL."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike("^[+-]?([0-9]+(,[0-9]*)?|,[0-9]+)$"),
+                  F.replace(trimmed, F.lit(","), F.lit(".")).try_cast("decimal(28,14)"))
+
+
 def round_half_even(x: Column, places: int = 2) -> Column:
     """Scale, round half to even, unscale: the rounding of ``numpy.round``.
 

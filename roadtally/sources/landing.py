@@ -8,6 +8,7 @@ same file twice doubles its rows, as a plain loader would.
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,6 +31,10 @@ class UnknownColumnError(ValueError):
     """A file header names a column the target table does not have."""
 
 
+class UnsupportedTableError(ValueError):
+    """Rows can't be landed in an existing table so that all appear at once."""
+
+
 def is_token(c: Column) -> Column:
     """True when the whole cell text is one of the missing-value tokens."""
     return c.isin(*MISSING_TOKENS)
@@ -71,9 +76,19 @@ def create_table(spark: SparkSession, table: str, columns, location: str | None
               f"OPTIONS (recursiveFileLookup 'true'){where}")
 
 
-def _table_folder(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
-    return rows.first()["data_type"]
+def _landing_folder(spark: SparkSession, table: str) -> str:
+    """The folder of a Parquet table that also reads the folders inside it.
+
+    A table made by other tools may read its own files only. It is told to read
+    the landings' folders as well, which keeps its rows as they are.
+    """
+    about = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    if (about.get("provider") or "").lower() != "parquet" or about.get("partition_columns"):
+        raise UnsupportedTableError(f"{table} is not an unpartitioned Parquet table")
+    options = {k.lower(): v for k, v in about.get("storage_properties", {}).items()}
+    if options.get("recursivefilelookup", "false").lower() != "true":
+        spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+    return about["location"]
 
 
 def land(spark: SparkSession, source: DataFrame, table: str, columns,
@@ -84,16 +99,23 @@ def land(spark: SparkSession, source: DataFrame, table: str, columns,
     source is read once. They are written to a hidden folder, which one rename
     then makes part of the table: readers see all of a landing or nothing, and a
     failed one leaves no rows behind.
+
+    An existing table keeps its columns, their types and order; the source's
+    are matched to them by name. It must be an unpartitioned Parquet table.
     """
     create_table(spark, table, columns, location)
-    return _append(source, table, columns)
+    return _append(source, table)
 
 
-def _append(source: DataFrame, table: str, columns) -> int:
-    seen = Observation(f"landed_{table.replace('.', '_')}_{uuid.uuid4().hex[:8]}")
-    rows = align_to_layout(source, columns).observe(seen, F.count(F.lit(1)).alias("rows"))
+def _append(source: DataFrame, table: str) -> int:
     spark, batch = source.sparkSession, uuid.uuid4().hex
-    folder = _table_folder(spark, table)
+    fields = spark.table(table).schema.fields
+    aligned = align_to_layout(source, [header_name(f.name) for f in fields])
+    folder = _landing_folder(spark, table)
+    seen = Observation(f"landed_{table.replace('.', '_')}_{uuid.uuid4().hex[:8]}")
+    rows = (aligned.select(*[F.col(f"`{header_name(f.name)}`").cast(f.dataType).alias(f.name)
+                             for f in fields])
+            .observe(seen, F.count(F.lit(1)).alias("rows")))
     rows.write.parquet(f"{folder}/_landing-{batch}")
     files.rename(spark, f"{folder}/_landing-{batch}", f"{folder}/landed-{batch}")
     spark.catalog.refreshTable(table)
@@ -116,7 +138,7 @@ def land_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
     # The tables are independent, so their appends run as concurrent Spark
     # jobs; a small table then does not leave the cluster idle.
     with ThreadPoolExecutor(max_workers=max(len(sources), 1)) as pool:
-        counts = {name: pool.submit(_append, df, f"{database}.{name}", layouts[name])
+        counts = {name: pool.submit(_append, df, f"{database}.{name}")
                   for name, df in sources.items()}
         landed = [(name, counts[name].result()) for name in sources]
     return spark.createDataFrame(landed, "table_name string, rows_landed bigint")

@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadtally.schemas import CARACT_COLUMNS, VEHICULES_COLUMNS
-from roadtally.sources.landing import (MISSING_TOKENS, UnknownColumnError, land, land_tables,
-                                       null_report)
+from roadtally.sources.landing import (MISSING_TOKENS, UnknownColumnError, UnsupportedTableError,
+                                       land, land_tables, null_report)
 from roadtally.sources.tables import read_delimited, read_table
 
 
@@ -148,3 +148,29 @@ def test_csv_stream_binds_columns_by_name(spark, tmp_path):
         query = start_landing_stream(spark, *folders, fmt="csv")
         query.awaitTermination()
     assert read_landed(spark, folders[1]).count() == 1
+
+
+def test_rows_land_in_a_table_that_another_tool_made(spark, tmp_path):
+    # A made-up table with its own column order and types, and one more column.
+    db = _db(spark, tmp_path)
+    table = f"{db}.vehicules"
+    own = "SELECT 'A01' AS num_veh, 7 AS catv, '1' AS Num_Acc, 'mine' AS remark"
+    spark.sql(f"CREATE TABLE {table} USING parquet AS {own}")
+    delivery = spark.createDataFrame([(" 2", "10", "NA"), ("3", None, "B01")],
+                                     "num_acc string, catv string, num_veh string")
+    for _ in range(2):
+        assert land(spark, delivery, table, VEHICULES_COLUMNS) == 2
+    found = sorted((tuple(r) for r in spark.table(table).collect()), key=str)
+    assert found == sorted([("A01", 7, "1", "mine")] + [(None, 10, " 2", None), ("B01", None, "3", None)] * 2,
+                           key=str)
+    with pytest.raises(UnknownColumnError):
+        land(spark, spark.createDataFrame([("1",)], "senc string"), table, VEHICULES_COLUMNS)
+
+
+@pytest.mark.parametrize("kind", ["USING parquet PARTITIONED BY (dep)", "USING csv"])
+def test_tables_that_cannot_take_a_landing_stay_untouched(spark, tmp_path, kind):
+    db = _db(spark, tmp_path)
+    spark.sql(f"CREATE TABLE {db}.caract {kind} AS SELECT '1' AS num_acc, '75' AS dep")
+    with pytest.raises(UnsupportedTableError):
+        land(spark, spark.createDataFrame([("2",)], "num_acc string"), f"{db}.caract", CARACT_COLUMNS)
+    assert spark.table(f"{db}.caract").count() == 1
