@@ -18,6 +18,7 @@ import inspect
 from roadtally.plans import (
     batch,
     landing_jobs,
+    place_jobs,
     quality_jobs,
     record_jobs,
     report_jobs,
@@ -26,7 +27,8 @@ from roadtally.plans import (
 )
 from roadtally.session import build_session
 
-_MODULES = (summary_jobs, report_jobs, quality_jobs, landing_jobs, batch, trend_jobs, record_jobs)
+_MODULES = (summary_jobs, report_jobs, quality_jobs, landing_jobs, batch, trend_jobs, record_jobs,
+            place_jobs)
 _NOT_JOBS = {"published_summary", "boundaries", "run_summary_job", "month_summary",
              "refresh_month"}
 

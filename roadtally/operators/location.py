@@ -15,6 +15,7 @@ from roadtally.functions.codes import commune_insee
 from roadtally.functions.geometry import inside_rings, ring_edges
 from roadtally.functions.numeric import decimal_comma
 from roadtally.operators.accidents import SPREAD_KEYS
+from roadtally.session import new_work_dir
 from roadtally.sources.boundaries import commune_boundaries
 
 # Cells measure 2 ** e degrees for an even e, at least 2 ** SMALLEST_CELL.
@@ -77,8 +78,14 @@ def boundary_cells(boundaries: DataFrame) -> DataFrame:
 
 
 def communes_at(points: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """For each different point (x, y) inside a boundary, its communes' codes in text order."""
-    cells = boundary_cells(boundaries)
+    """For each different point (x, y) inside a boundary, its communes' codes in text order.
+
+    The cells are written to the work folder once, as they are read twice.
+    """
+    spark = boundaries.sparkSession
+    path = new_work_dir(spark, "boundary-cells")
+    boundary_cells(boundaries).write.parquet(path)
+    cells = spark.read.parquet(path)
     # A few cell sizes are in use; a point is looked up in each.
     sizes = sorted(r[0] for r in cells.select("exponent").distinct().collect())
     exponents = F.array(*[F.lit(e) for e in sizes]).cast("array<int>")
@@ -97,7 +104,8 @@ def located_accidents(caract: DataFrame, communes: DataFrame) -> DataFrame:
     ``differs``, ``recovered`` where the row has none, ``outside`` of all
     boundaries, or ``no_position``. City districts count as their city.
     """
-    areas = commune_boundaries(communes).select(
+    # A small boundary file is read in one task; its polygons are cut up in all of them.
+    areas = commune_boundaries(communes.repartition("code")).select(
         commune_insee(F.col("com_insee")).alias("com_insee"), "polygons")
     rows = accident_position(caract.select("num_acc", "com", "lat", "long"))
     found = communes_at(rows.where(F.col("x").isNotNull()), areas)
