@@ -105,7 +105,8 @@ def located_accidents(caract: DataFrame, communes: DataFrame) -> DataFrame:
     boundaries, or ``no_position``. City districts count as their city.
     """
     # A small boundary file is read in one task; its polygons are cut up in all of them.
-    areas = commune_boundaries(communes.repartition("code")).select(
+    tasks = communes.sparkSession.sparkContext.defaultParallelism
+    areas = commune_boundaries(communes.repartition(tasks, "code")).select(
         commune_insee(F.col("com_insee")).alias("com_insee"), "polygons")
     rows = accident_position(caract.select("num_acc", "com", "lat", "long"))
     found = communes_at(rows.where(F.col("x").isNotNull()), areas)
