@@ -26,16 +26,17 @@ def usable_accidents(caract: DataFrame) -> DataFrame:
     return caract.where(F.col("com").isNotNull() & m.between(1, 12))
 
 
-def accident_commune_codes(caract: DataFrame, rules=CITY_RULES) -> DataFrame:
+def accident_commune_codes(caract: DataFrame, rules=CITY_RULES, keep=()) -> DataFrame:
     """Usable accident rows with two-digit month and normalised commune.
 
+    The columns ``keep`` come along as they are.
     Repeated rows stay repeated and a NULL ``num_acc`` stays; the year is
     ignored, so several years pool into the same month.
     """
     m = month_number(F.col("mois"))
     return (caract.where(F.col("com").isNotNull() & m.between(1, 12))
             .select("num_acc", month_label(m).alias("mois"), "com",
-                    commune_insee(F.col("com"), rules).alias("com_insee")))
+                    commune_insee(F.col("com"), rules).alias("com_insee"), *keep))
 
 
 def month_accident_ids(caract: DataFrame, month: int = 1) -> DataFrame:
@@ -117,22 +118,26 @@ def child_aggregates(vehicules: DataFrame, usagers: DataFrame) -> DataFrame:
     return _with_text_maximum(keyed, usagers.where(F.col("num_acc").isNotNull()), "_grav_key")
 
 
+def spread_key():
+    """``num_acc`` as a join key. Rows without one would all meet in one task;
+    they get a spread-out key, and whatever it may match is to be left out again."""
+    spread = F.concat(F.lit("none "), F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD_KEYS)))
+    return F.coalesce(F.col("num_acc"), spread)
+
+
 def enriched_accidents(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
-                       rules=CITY_RULES) -> DataFrame:
+                       rules=CITY_RULES, keep=()) -> DataFrame:
     """Each usable accident row with its children's counts and severity.
 
     Accidents without children keep a row with zero counts; a NULL key
-    matches nothing; orphan children vanish in the left join.
+    matches nothing; orphan children vanish in the left join. The columns
+    ``keep`` of the accidents come along.
     """
-    # Rows without a key would all meet in one task. They get a spread-out key
-    # instead, and whatever it may match is left out again.
-    spread = F.concat(F.lit("none "), F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD_KEYS)))
-    acc = (accident_commune_codes(caract, rules)
-           .withColumn("_key", F.coalesce(F.col("num_acc"), spread)))
+    acc = accident_commune_codes(caract, rules, keep).withColumn("_key", spread_key())
     kids = child_aggregates(vehicules, usagers).withColumnRenamed("num_acc", "_key")
     known = F.col("num_acc").isNotNull()
     return (acc.join(kids, "_key", "left")
-            .select("num_acc", "mois", "com_insee",
+            .select("num_acc", "mois", "com_insee", *keep,
                     *[F.when(known & F.col(c).isNotNull(), F.col(c)).otherwise(0).alias(c)
                       for c in ("veh_count", "nb_1", "nb_2")],
                     F.when(known, F.col("grav_max")).alias("grav_max")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.codes import CITY_RULES
 from roadtally.functions.numeric import decimal_number, round_half_even
-from roadtally.operators.accidents import accident_commune_codes, enriched_accidents
+from roadtally.operators.accidents import accident_commune_codes, enriched_accidents, spread_key
 from roadtally.schemas import SUMMARY_MEASURES
 
 MONTH_LABELS = tuple(f"{m:02d}" for m in range(1, 13))
@@ -80,3 +80,29 @@ def commune_month_matrix(caract: DataFrame, rules=CITY_RULES) -> DataFrame:
               for m in MONTH_LABELS]
     out = acc.groupBy("com_insee").agg(*months)
     return out.withColumn("total", sum((F.col(f"m{m}") for m in MONTH_LABELS), F.lit(0).cast("long")))
+
+
+def accident_overview(caract: DataFrame, vehicules: DataFrame, usagers: DataFrame,
+                      lieux: DataFrame) -> DataFrame:
+    """Accidents, vehicles and severity by month, department and road category,
+    with every subtotal and the grand total.
+
+    ``all_mois``, ``all_dep`` and ``all_catr`` tell a subtotal from a real NULL.
+    An accident with several road categories counts under the least. The rows are
+    reduced to one for each combination before the subtotals are formed.
+    """
+    split = ("mois", "dep", "catr")
+    category = (lieux.where("num_acc IS NOT NULL").groupBy(F.col("num_acc").alias("_key"))
+                .agg(F.min("catr").alias("catr")))
+    rows = (enriched_accidents(caract, vehicules, usagers, keep=("dep",)).withColumn("_key", spread_key())
+            .join(category, "_key", "left")
+            .withColumn("catr", F.when(F.col("num_acc").isNotNull(), F.col("catr"))))
+    severity = severity_value(F.col("grav_max"))
+    counted = rows.groupBy(*split).agg(
+        F.count("num_acc").alias("n"), F.sum("veh_count").alias("vehicles"),
+        F.sum(severity).alias("severity_sum"), F.count(severity).alias("severity_count"))
+    levels = counted.cube(*split).agg(
+        *[(F.grouping(c) == 1).alias(f"all_{c}") for c in split],
+        F.sum("n").alias("nbr_accidents"), F.sum("vehicles").alias("nbr_vehicules"),
+        round_half_even(F.try_divide(F.sum("severity_sum"), F.sum("severity_count"))).alias("grav_moyenne"))
+    return levels.select(*[f"all_{c}" for c in split], *split, "nbr_accidents", "nbr_vehicules", "grav_moyenne")

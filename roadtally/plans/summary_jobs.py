@@ -81,3 +81,8 @@ def commune_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accidents per commune as twelve month columns plus total."""
     (caract,) = _raw(spark, tables_dir, "caract")
     return summ.commune_month_matrix(caract)
+
+
+def accident_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents by month, department and road category with every subtotal."""
+    return summ.accident_overview(*_raw(spark, tables_dir, "caract", "vehicules", "usagers", "lieux"))
