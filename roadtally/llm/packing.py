@@ -1,9 +1,10 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
-Each block of document pieces is packed by bin completion: the largest piece
-left opens a sequence, and the undominated sets of other pieces that fill it
-are tried, best filled first. A best-fit packing is the first incumbent; a
-search branch ends as soon as its unused space rules out a better packing.
+A best-fit packing of each block of document pieces is the first incumbent. Its
+sequences are then packed again by bin completion, a group at a time: the largest
+piece left opens a sequence, and the undominated sets of other pieces that fill it
+are tried, best filled first. A search branch ends as soon as its unused space
+rules out a packing with fewer sequences, and each such packing is kept.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from roadtally.llm.encoding import encoder
 from roadtally.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
-# Text that one task packs as one block. A block leaves at most one sequence
-# needlessly open, among about a thousand.
+# Text that one task packs as one block of about a thousand sequences.
 BLOCK_CHARS = 12_000_000
-# Sizes tried before the search keeps the packing it has.
-SEARCH_STEPS = 300_000
+# Sequences packed again together, or more if they have less than one's space to spare,
+# and sizes tried before the search keeps the packing it has.
+GROUP, SEARCH_STEPS = 20, 5_000
 # Sets kept as ways to fill one sequence.
 SEARCH_WIDTH = 12
 
@@ -61,39 +62,36 @@ def _fillings(sizes: list[int], counts: Counter, space: int, waste: int,
               steps: list[int]) -> list[tuple[int, ...]]:
     """Undominated sets of sizes that leave at most ``waste`` of ``space`` free,
     fullest first. A set is dominated if one of its members can give way to a
-    larger size that is left over."""
+    larger size that is left over. ``sizes`` are different and descending."""
     found: list[tuple[int, tuple[int, ...]]] = []
 
     def extend(at: int, left: int, chosen: tuple[int, ...]) -> None:
+        """Add each size from ``at`` on as often as it fits, or less; the calls
+        nest no deeper than there are different sizes in a set."""
         fits = False
-        used = Counter(chosen)
-        for k in range(at, len(sizes)):
-            steps[0] -= 1
-            if steps[0] <= 0:
-                return
-            s = sizes[k]
-            if s <= left and counts[s] > used[s]:
-                fits = True
-                extend(k, left - s, (*chosen, s))
-                if len(found) >= SEARCH_WIDTH:
+        for k in range(max(at, bisect.bisect_left(sizes, -left, key=lambda s: -s)), len(sizes)):
+            for n in range(min(counts[sizes[k]], left // sizes[k]), 0, -1):
+                steps[0] -= 1
+                if steps[0] <= 0 or len(found) >= SEARCH_WIDTH:
                     return
-        if not fits and left <= waste and not any(
-                counts[s] > used[s] and any(c < s <= c + left for c in used) for s in sizes):
-            found.append((left, chosen))
+                fits = True
+                extend(k + 1, left - n * sizes[k], chosen + (sizes[k],) * n)
+        if not fits and left <= waste:
+            used = Counter(chosen)
+            if not any(counts[s] > used[s] and any(c < s <= c + left for c in used) for s in sizes):
+                found.append((left, chosen))
 
     extend(0, space, ())
     return [chosen for _, chosen in sorted(found, key=lambda f: f[0])]
 
 
-def complete_bins(lengths: list[int], capacity: int, steps: int) -> list[list[int]] | None:
-    """A packing into as few bins as the total length allows, or None if the
-    search ends without one."""
-    target = -(-sum(lengths) // capacity)
+def complete_bins(lengths: list[int], capacity: int, bins: int, steps: int) -> list[list[int]] | None:
+    """A packing into at most ``bins`` bins, or None if the search ends without one."""
     counts = Counter(lengths)
     budget = [steps]
     path: list[tuple[int, ...]] = []
     waits: list[list[tuple[int, ...]]] = []
-    slack = target * capacity - sum(lengths)
+    slack = bins * capacity - sum(lengths)
 
     def options() -> list[tuple[int, ...]]:
         sizes = sorted((s for s, n in counts.items() if n), reverse=True)
@@ -126,8 +124,24 @@ def complete_bins(lengths: list[int], capacity: int, steps: int) -> list[list[in
 def pack_lengths(lengths: list[int], capacity: int, steps: int = SEARCH_STEPS) -> list[list[int]]:
     """Positions of ``lengths`` per bin, in as few bins as the search finds."""
     packed = best_fit(lengths, capacity)
-    if len(packed) > -(-sum(lengths) // capacity):
-        packed = complete_bins(lengths, capacity, steps) or packed
+    saved = True
+    while saved and len(packed) > -(-sum(lengths) // capacity):
+        saved = False
+        free = {id(b): capacity - sum(lengths[i] for i in b) for b in packed}
+        left = sorted(packed, key=lambda b: free[id(b)])
+        packed = []
+        while left:
+            group, space = [], 0
+            while left and (len(group) < GROUP or space < capacity):
+                group.append(left.pop())
+                space += free[id(group[-1])]
+            items = [i for b in group for i in b]
+            while space >= capacity:
+                better = complete_bins([lengths[i] for i in items], capacity, len(group) - 1, steps)
+                if not better:
+                    break
+                group, space, saved = [[items[i] for i in b] for b in better], space - capacity, True
+            packed += group
     return packed
 
 

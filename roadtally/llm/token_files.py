@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.llm.batches import in_text_batches
-from roadtally.llm.encoding import encoder
+from roadtally.llm.encoding import encoder, largest_id
 from roadtally.llm.words import slices
 
 MAGIC = b"WVMATRX1"
@@ -49,6 +49,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, values: np.ndarray, digits: int) -> WaveletMatrix:
+        if len(values) and int(values.max()) >> digits:
+            raise ValueError(f"{values.max()} has more than {digits} binary digits")
         rest = values.astype(np.uint16 if digits <= 16 else np.uint32)
         planes = []
         for digit in reversed(range(digits)):
@@ -150,15 +152,17 @@ def _place_file(folder: str, name: str, content: bytes) -> None:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
-                      digits: int = 16, id_column: str = "doc_id", text_column: str = "text",
+                      id_column: str = "doc_id", text_column: str = "text",
                       file_chars: int = FILE_CHARS, file_tokens: int = FILE_TOKENS) -> None:
     """Encode every text and write the ids, in ascending id order, under ``folder``.
 
     ``folder`` is a path or URI that all executors share. It gets ``.wvm`` files,
     whose names sort in id order, and the table ``files`` with a row for each:
     name and number of tokens. Null ids come first; rows with equal ids stay
-    apart. A null text has the end id alone.
+    apart. A null text has the end id alone. The numbers have as many binary
+    digits as the vocabulary asks for.
     """
+    digits = max(largest_id(tokenizer), end_id, 1).bit_length()
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

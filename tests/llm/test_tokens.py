@@ -28,6 +28,28 @@ def test_word_lookup_equals_whole_text_encoding(tokenizer):
             assert np.frombuffer(ids, "<u4").tolist() == plain_ids(tokenizer, text)
 
 
+def test_every_character_before_every_closing_mark(tokenizer):
+    encoder = TextEncoder(tokenizer)
+    points = [chr(i) for i in range(1, 0x110000) if not 0xD800 <= i < 0xE000]
+    for mark in ".,;:!?":
+        # One text each for those that are met in European texts, hundreds together beyond.
+        texts = [f"x{c}{mark} y" for c in points[:0x500]]
+        texts += [" ".join(f"{c}{mark}" for c in points[i:i + 300]) + " y" for i in range(0x500, 0x3400, 300)]
+        texts += [" ".join(f"{c}{mark}" for c in points[i:i + 9000:29]) + " y" for i in range(0x3400, len(points), 9000)]
+        plain = encoder._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in plain]
+
+
+def test_words_of_every_kind(tokenizer):
+    rng, encoder = random.Random(14), TextEncoder(tokenizer, cache_words=500)
+    kinds = ["abcdefgh", "ABC", "éÉñßøþÿ×÷", "019", "'st'll", ".,;:!?", "#*-_~<|", "İıΣσςЖж中\u0301\x1c\x85\xa0"]
+    texts = ["".join(rng.choice(rng.choice(kinds)) if rng.random() < 0.85 else rng.choice(" \n\t") for _ in range(60))
+             for _ in range(4000)]
+    plain = encoder._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for text, own, e in zip(texts, encoder.encode(texts), plain, strict=True):
+        assert own == np.array(e.ids, "<u4").tobytes(), text
+
+
 @pytest.mark.parametrize("lengths", [
     [], [10], [6, 6, 4, 4, 5, 5], [7, 7, 6, 6, 4, 4, 3, 3], [5, 4, 4, 3, 2, 2], [9, 8, 2, 1]])
 def test_bins_are_as_few_as_possible(lengths):
@@ -53,6 +75,23 @@ def test_search_beats_best_fit():
     assert won
 
 
+def test_large_blocks_are_improved_too():
+    rng, lengths = random.Random(8), []
+    for _ in range(400):  # sequences that a perfect packing fills exactly, three pieces each
+        a, b = rng.randint(1050, 1700), rng.randint(1050, 1300)
+        lengths += [a, b, 4096 - a - b]
+    rng.shuffle(lengths)
+    fitted, bins = packing.best_fit(lengths, 4096), packing.pack_lengths(lengths, 4096)
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+    assert all(sum(lengths[i] for i in b) <= 4096 for b in bins)
+    assert len(bins) <= len(fitted) - 20
+
+
+def test_thousands_of_short_documents():
+    lengths = [500] + [3] * 2564
+    assert len(packing.pack_lengths(lengths, 4096)) == 3
+
+
 def test_packed_documents_are_whole(spark, tokenizer):
     docs = spark.createDataFrame([(i, t, "x") for i, t in TEXTS],
                                  "doc_id long, text string, offset string")
@@ -85,6 +124,13 @@ def test_wavelet_matrix_against_the_sequence():
                 assert matrix.locate(v, n) == places[n]
 
 
+def test_large_ids_are_kept_or_refused():
+    values = np.array([4464, 70000, 0])
+    assert token_files.WaveletMatrix.build(values, 17).values().tolist() == values.tolist()
+    with pytest.raises(ValueError):
+        token_files.WaveletMatrix.build(values, 16)
+
+
 def test_token_files_round_trip(spark, tokenizer, tmp_path):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
     folder = str(tmp_path / "files")
