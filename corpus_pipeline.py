@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm import decontamination, language, near_duplicates, packing, repeated_passages
@@ -23,15 +23,26 @@ from roadtally.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _set_aside(docs: DataFrame) -> Column:
+    """All columns but the text in one, so that no operator's new column meets them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("own")
+
+
+def _with_changes(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them changed."""
+    own = {c: F.col("text") if c == "text" else F.col(f"own.`{c}`") for c in docs.columns}
+    return rows.select(*[c.alias(name) for name, c in {**own, **changed}.items()])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model tells; ``lang`` becomes that language.
 
     Texts that are null, empty or without letters go.
     """
-    found = language.identify_languages(docs, language.fit_language_model(docs))
-    return (found.where((F.col("lang_pred") != language.UNKNOWN)
-                        & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
+    found = language.identify_languages(docs.select(_set_aside(docs), "text"),
+                                        language.fit_language_model(docs))
+    sure = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return _with_changes(found.where(sure), docs, lang=F.col("lang_pred"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,24 +54,27 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that another one keeps; emptied ones go."""
-    cut = repeated_passages.cut_repeated_passages(spark, docs)
+    cut = repeated_passages.cut_repeated_passages(
+        spark, docs.select(_set_aside(docs), "doc_id", "text"))
     changed = F.size("removed") > 0
-    return (cut.where(~changed | (F.trim("text") != ""))
-            .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-                        .cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    size = F.when(changed, F.length("text")).otherwise(F.col("own.n_chars"))
+    return _with_changes(cut.where(~changed | (F.trim("text") != "")), docs,
+                         n_chars=size.cast(docs.schema["n_chars"].dataType))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten successive words, and no whole shorter item,
     with the benchmark.
 
-    Short items that documents also hold by chance do not count.
+    Short items that documents also hold by chance do not count. Documents are
+    told apart by their texts, so missing or repeated ids don't matter.
     """
     items = decontamination.telling_items(spark, docs, read_table(spark, sf_dir, "benchmark"))
-    hits = decontamination.benchmark_hits(spark, docs, items)
-    leaked = hits.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    digest = F.sha2("text", 256)
+    hits = decontamination.benchmark_hits(spark, docs.select(digest.alias("digest"), "text"), items,
+                                          id_column="digest")
+    leaked = hits.where("n_hit > 0").select(F.col("digest").alias("_leaked")).distinct()
+    return docs.join(leaked, digest == F.col("_leaked"), "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
