@@ -183,7 +183,7 @@ def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
 
 def _word_class(count: Column, train_tokens: int) -> Column:
     """A word's class: by the word itself if frequent, else by its last two characters."""
-    return F.when(count >= FREQUENT * train_tokens, F.pmod(F.xxhash64("word"), F.lit(WORD_CLASSES))
+    return F.when((count > 0) & (count >= FREQUENT * train_tokens), F.pmod(F.xxhash64("word"), F.lit(WORD_CLASSES))
                   ).otherwise(WORD_CLASSES + F.pmod(F.xxhash64(F.expr("right(word, 2)")),
                                                     F.lit(ENDING_CLASSES)))
 

@@ -89,3 +89,9 @@ def test_held_out_texts_score_better_than_word_frequencies(spark):
     out = [r for i, r in found.items() if i % 5 == 0 and i < 500]
     assert sum(r["score"] for r in out) > sum(r["base_score"] for r in out)
     assert markov.score_documents(spark, docs.limit(0), held).count() == 0
+
+
+def test_scores_without_training_documents(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    found = markov.score_documents(spark, docs, F.lit(True)).collect()
+    assert len(found) == 2 and all(r["score"] < 0 and r["n_known"] == 0 for r in found)

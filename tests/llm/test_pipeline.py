@@ -56,3 +56,19 @@ def test_documents_that_quote_a_short_question_go(spark, tmp_path):
         f"{tmp_path}/benchmark.parquet")
     kept = corpus_pipeline.without_benchmark_passages(spark, docs, str(tmp_path)).collect()
     assert {r["doc_id"] for r in kept} == {*range(20), 21}
+
+
+def test_own_columns_and_missing_ids(spark, tmp_path):
+    # Made-up rows: columns named like those of the operators, null and repeated ids.
+    leak = prose("bb", 25)
+    texts = [prose("aa", 90) for _ in range(12)] + [f"{prose('bb', 40)} {leak}", prose("bb", 60), prose("bb", 50)]
+    ids = [*range(10), 3, None, None, None, 12]
+    rows = [(i, t, "aa" if n < 12 else "bb", len(t), "s", "r", f"row {n}", "p")
+            for n, (i, t) in enumerate(zip(ids, texts, strict=True))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, score string, "
+                                       "removed string, marks string, lang_pred string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.without_repeated_passages):
+        assert sorted(map(tuple, stage(spark, docs, "").collect()), key=str) == sorted(rows, key=str)
+    kept = corpus_pipeline.without_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted((r for r in rows if r[6] != "row 12"), key=str)
