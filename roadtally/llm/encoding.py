@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from array import array
 from string import printable
 
@@ -25,7 +26,9 @@ for _c in _CLOSING:
     _KIND[_c] = ord(".")
 _KIND[0x20], _KIND[0xC3], _KIND[0x97], _KIND[0xB7] = b" L##"  # the last two: × and ÷
 _KIND = bytes(_KIND)
+KEPT_SECONDS = 45
 _ENCODERS: dict[int, "TextEncoder"] = {}
+_expiry: threading.Timer | None = None
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -147,9 +150,19 @@ def largest_id(definition: str) -> int:
 
 
 def encoder(definition: str) -> TextEncoder:
-    """The worker process's encoder for a tokenizer definition; successive tasks share it."""
+    """The worker process's encoder for a tokenizer definition.
+
+    Successive tasks share it. Once none has asked for it for a while it is given
+    up, so that its lookup takes no memory from the stages that follow.
+    """
+    global _expiry
     key = hash(definition)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(definition)
-    return _ENCODERS[key]
+    if _expiry:
+        _expiry.cancel()
+    found = _ENCODERS.get(key) or TextEncoder(definition)
+    _ENCODERS.clear()
+    _ENCODERS[key] = found
+    _expiry = threading.Timer(KEPT_SECONDS, _ENCODERS.clear)
+    _expiry.daemon = True
+    _expiry.start()
+    return found
