@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.operators import location, series, spellings
+from roadtally.operators import location, map_layer, neighbours, series, spellings
 from roadtally.sources.tables import raw_tables, read_table
 
 
@@ -33,3 +33,14 @@ def road_name_spellings(spark: SparkSession, tables_dir: str,
     """Road names of a commune that are probably one road spelled differently."""
     t = raw_tables(spark, tables_dir, ("caract", "lieux"))
     return spellings.road_name_spellings(t["caract"], t["lieux"], min_similarity)
+
+
+def neighbouring_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each commune's neighbours and the length of the border they share."""
+    return neighbours.neighbouring_communes(read_table(spark, tables_dir, "communes"))
+
+
+def light_map_layer(spark: SparkSession, tables_dir: str,
+                    max_shift: float = map_layer.MAX_SHIFT) -> DataFrame:
+    """Commune boundaries with fewer points, without gaps between neighbours."""
+    return map_layer.light_map_layer(read_table(spark, tables_dir, "communes"), max_shift)
