@@ -29,6 +29,28 @@ def test_without_an_article_element_the_template_is_left_out(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     text = {r["page_id"]: r["text"] for r in extract_articles(spark, pages).collect()}
     assert all(text[i] == f"Own text {i}\nMore {i}" for i in range(12))
-    assert all(text[i] == article_text(PAGE.format(n=i)) for i in range(20, 32))
+    # Lines that all pages of the host have belong to its template, also inside the article.
+    assert all(text[i] == f"Title {i}\nFirst {i} line <b>\nSecond part {i}" for i in range(20, 32))
     assert text[50].startswith("Welcome") and text[51] == "" and text[52] == "q"
     assert extract_articles(spark, pages.limit(0)).count() == 0
+
+
+def test_names_and_closed_elements_do_not_lose_the_article():
+    assert article_text('<div class="content has-sidebar"><article><p>Real text</p></article></div>'
+                        "<aside><article>Teaser</article></aside>") == "Real text"
+    assert article_text('<article><p>One</p><svg class="i"/><p>Two</p><svg><text>x</text></svg>'
+                        "<p>Three</article>") == "One\nTwo\nThree"
+    assert article_text('<form id="page"><article>Text</article></form>') == "Text"
+
+
+def test_the_template_tells_menus_and_names(spark):
+    page = ("<body><main><ul><li>Home</li><li>About us</li></ul><p>Text {n}</p>"
+            '<div class="ad">Buy {n}</div>{more}</main></body>')
+    more = '<section class="related-work"><p>Earlier studies</p></section>'
+    rows = [(i, "http://a.example/", page.format(n=i, more=more if i == 3 else ""), "x")
+            for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, marks string")
+    found = extract_articles(spark, pages)
+    assert found.columns == [*pages.columns, "text"]
+    text = {r["page_id"]: r["text"] for r in found.collect()}
+    assert text == {i: f"Text {i}" + ("\nEarlier studies" if i == 3 else "") for i in range(12)}
