@@ -1,10 +1,10 @@
-"""Changes by month, user category and road over the raw accident tables."""
+"""Changes by month, user category, road and conditions over the raw accident tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.operators import trends
+from roadtally.operators import factors, trends
 from roadtally.sources.tables import raw_tables
 
 
@@ -25,3 +25,10 @@ def accidents_by_road_category(spark: SparkSession, tables_dir: str) -> DataFram
     """Accidents per month, road category and speed limit."""
     t = raw_tables(spark, tables_dir, ("caract", "lieux"))
     return trends.accidents_by_road_category(t["caract"], t["lieux"])
+
+
+def serious_accident_factors(spark: SparkSession, tables_dir: str,
+                             penalty: float = factors.PENALTY) -> DataFrame:
+    """Which conditions go with serious accidents, each with the others held equal."""
+    t = raw_tables(spark, tables_dir, ("caract", "usagers"))
+    return factors.serious_accident_factors(spark, t["caract"], t["usagers"], penalty)
