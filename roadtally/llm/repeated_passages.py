@@ -1,8 +1,13 @@
 """Passages that repeat across documents, found exactly to the word.
 
-Every run of ``least_words`` words has a mark, the least hash among its shorter
-word runs. Equal runs have equal marks, and neighbouring runs mostly share one,
-so a text is a short list of stretches of one mark each. Stretches whose mark no
+A gear hash rolls over the words and cuts the text wherever its bits say so, into
+chunks that depend on nothing but the words around them: an insertion moves no cut
+beyond its own surroundings. Every run of ``least_words`` words is marked by the
+digest of its first whole chunk, so equal runs have equal marks, and neighbouring
+runs mostly share one. Runs with no whole chunk are marked by the least hash among
+their shorter word runs instead.
+
+A text is thus a short list of stretches of one mark each. Stretches whose chunk no
 other document has are settled. Of the others, equal ones are settled as a whole,
 and one of each kind is compared with the other kinds run by run.
 """
@@ -18,11 +23,44 @@ from pyspark.sql import functions as F
 
 from roadtally.llm.batches import in_text_batches
 from roadtally.llm.decontamination import fingerprints
-from roadtally.llm.words import gram_hashes, hashed_words, mixed, slices
+from roadtally.llm.words import STEP, gram_hashes, hashed_words, mixed, slices
 from roadtally.session import new_work_dir
 
 # Successive words that two documents must share.
 LEAST_WORDS = 50
+# The lowest bits of the gear hash depend on as many words. A cut is where they are
+# below this number, after one word in eleven.
+GEAR_WORDS = 8
+CUT_BELOW = 24
+
+
+def cuts(hashes: np.ndarray) -> np.ndarray:
+    """The words that end a chunk, by a gear hash: each step doubles the hash and
+    adds the next word's, so a word has left the lowest bits after as many steps."""
+    gear = np.zeros(len(hashes), np.uint64)
+    for age in range(min(GEAR_WORDS, len(hashes))):
+        gear[age:] += hashes[:len(hashes) - age] << np.uint64(age)
+    found = np.flatnonzero(gear % np.uint64(1 << GEAR_WORDS) < CUT_BELOW)
+    return found[found >= GEAR_WORDS - 1]
+
+
+def chunk_marks(hashes: np.ndarray, least_words: int) -> np.ndarray:
+    """For each run of ``least_words`` words, the digest of the first chunk inside it."""
+    marks = fingerprints(hashes, least_words)
+    ends = cuts(hashes)
+    if len(ends) < 2:
+        return marks
+    sizes = np.diff(ends)
+    place = np.arange(sizes.sum()) - np.repeat(ends[:-1] - ends[0], sizes)
+    codes = mixed(hashes[ends[0] + 1:ends[-1] + 1] + place.astype(np.uint64) * STEP)
+    digests = mixed(np.add.reduceat(codes, ends[:-1] - ends[0]) + sizes.astype(np.uint64))
+    runs = np.arange(len(marks))
+    # The first cut whose words all lie in the run, and the next one.
+    first = np.searchsorted(ends, runs + GEAR_WORDS - 1)
+    whole = first < len(ends) - 1
+    whole[whole] = ends[first[whole] + 1] < runs[whole] + least_words
+    marks[whole] = digests[first[whole]]
+    return marks
 
 
 def stretches(texts: list[str], least_words: int) -> tuple[np.ndarray, ...]:
@@ -33,7 +71,7 @@ def stretches(texts: list[str], least_words: int) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(words.bounds, at, side="right") - 1
     inside = at + least_words <= words.bounds[text + 1]
     at, text = at[inside], text[inside]
-    marks = fingerprints(words.hashes, least_words)[at]
+    marks = chunk_marks(words.hashes, least_words)[at]
     runs = gram_hashes(words.hashes, least_words)[at]
     new = np.ones(len(at), bool)
     new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])

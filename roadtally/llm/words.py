@@ -20,7 +20,7 @@ _NOT_SPACE[9:14] = _NOT_SPACE[28:33] = False
 # A random number for each byte at each of 64 places in a word.
 _PLACES = 64
 _CODES = np.random.default_rng(71).integers(0, 2**64, _PLACES * 256, dtype=np.uint64)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -87,5 +87,5 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     count = max(len(hashes) - n + 1, 0)
     out = np.zeros(count, np.uint64)
     for i in range(n):
-        out = out * _STEP + hashes[i:i + count]
+        out = out * STEP + hashes[i:i + count]
     return mixed(out)

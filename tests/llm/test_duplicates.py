@@ -3,6 +3,7 @@
 import random
 
 from roadtally.llm import components, decontamination, near_duplicates, repeated_passages
+from roadtally.llm.words import hashed_words
 from tests.llm import brute
 
 RNG = random.Random(11)
@@ -104,6 +105,20 @@ def test_a_text_of_lines_from_many_documents_stays(spark):
         assert r["text"] == texts[r["doc_id"]] and not r["removed"]
 
 
+def test_chunks_resist_insertions():
+    def digests(text):
+        words = hashed_words([text], as_written=True).hashes
+        marks, plain = (f(words, 50) for f in (repeated_passages.chunk_marks,
+                                               decontamination.fingerprints))
+        assert (marks != plain).mean() > 0.8  # nearly all runs hold a chunk
+        return {*marks[marks != plain].tolist()}
+
+    text = prose(4000).split()
+    changed = [*text[:500], "new", *text[500:2000], *text[2003:], "end"]
+    before, after = digests(" ".join(text)), digests(" ".join(changed))
+    assert len(before) > 200 and len(before - after) < 10 and len(after - before) < 10
+
+
 def test_repeated_runs_equal_brute_force(spark):
     texts = [" ".join(RNG.choices("ab", k=RNG.randint(0, 60))) for _ in range(60)]
     texts += [texts[3], f"{texts[4]} {texts[5]}", "a " * 40, "a " * 30, None]
