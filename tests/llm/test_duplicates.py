@@ -28,6 +28,21 @@ def test_path_is_shortened_until_the_recall_is_met():
     assert 1 - (1 - 0.8**length) ** 24 >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** 24
 
 
+def test_paths_are_shortened_as_far_as_the_links_found_ask_for(spark, monkeypatch):
+    lengths, candidates = [], near_duplicates._candidates
+    monkeypatch.setattr(near_duplicates, "_candidates",
+                        lambda s, items, length: lengths.append(length) or candidates(s, items, length))
+    base = [prose(400) for _ in range(12)]
+    for changes, expected in ((1, [8]), (8, [8, 6])):  # similarities of about 0.97 and 0.82
+        lengths.clear()
+        texts = [*base, *[" ".join([*t.split()[:-1], "end"]) if changes == 1 else edited(t, changes)
+                          for t in base]]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        rows = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(spark, docs).collect()}
+        assert [rows[i] for i in range(len(texts))] == brute.classes(texts)[0]
+        assert lengths == expected
+
+
 def test_classes_and_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 10)  # the large group spans blocks
     base = prose(200)
