@@ -46,10 +46,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each class; rows without an id stay."""
-    classes = near_duplicates.near_duplicates(spark, docs)
-    others = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class, that with the least id; rows without an id come last.
+
+    Every row gets a name of its own first, so rows with missing or repeated ids
+    are told apart, and of rows equal in everything one stays.
+    """
+    name = F.concat(F.when(F.col("doc_id").isNull(), "1").otherwise("0"),
+                    F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 20, "0"),
+                    F.lit("-"), F.monotonically_increasing_id().cast("string"))
+    path = new_work_dir(spark, "named-documents")
+    docs.select(_set_aside(docs), "text", name.alias("name")).write.parquet(path)
+    named = spark.read.parquet(path)
+    classes = near_duplicates.near_duplicates(spark, named, id_column="name")
+    others = classes.where("name != class_id").select("name")
+    return _with_changes(named.join(others, "name", "left_anti"), docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

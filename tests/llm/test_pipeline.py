@@ -72,3 +72,15 @@ def test_own_columns_and_missing_ids(spark, tmp_path):
         assert sorted(map(tuple, stage(spark, docs, "").collect()), key=str) == sorted(rows, key=str)
     kept = corpus_pipeline.without_benchmark_passages(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted((r for r in rows if r[6] != "row 12"), key=str)
+
+
+def test_rows_with_missing_or_repeated_ids_are_told_apart(spark):
+    # Made-up rows: copies under one id, under none, and another text under a copy's id.
+    a, b, c = (prose("aa", 60) for _ in range(3))
+    rows = [(7, a, "x"), (7, a, "x"), (7, a, "y"), (7, b, "x"), (None, b, "x"), (None, a, "x"),
+            (None, c, "x"), (None, c, "x"), (2, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted(
+        [(7, a), (7, b), (0, c), (2, "")])
+    assert kept[0].asDict().keys() == {"doc_id", "text", "name"}
