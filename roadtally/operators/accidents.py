@@ -20,6 +20,15 @@ MEN, WOMEN = "1", "2"  # sex codes counted as men and as women
 SPREAD_KEYS = 65_536
 
 
+def by_number(rows: DataFrame) -> DataFrame:
+    """The rows with those of an accident brought together, for aggregates and joins.
+
+    A task may read a whole large file. An aggregate in that task would hold every
+    accident of the file; after this step it holds those of one partition.
+    """
+    return rows.repartition("num_acc")
+
+
 def usable_accidents(caract: DataFrame) -> DataFrame:
     """Accident rows with a commune and a month reading as 1-12."""
     m = month_number(F.col("mois"))
