@@ -20,13 +20,19 @@ MEN, WOMEN = "1", "2"  # sex codes counted as men and as women
 SPREAD_KEYS = 65_536
 
 
-def by_number(rows: DataFrame) -> DataFrame:
-    """The rows with those of an accident brought together, for aggregates and joins.
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows dealt out by ``columns``, for aggregates and joins that follow.
 
-    A task may read a whole large file. An aggregate in that task would hold every
-    accident of the file; after this step it holds those of one partition.
+    A task may read a whole large file, and an aggregate in that task would hold
+    all of its groups. Naming the number of partitions keeps Spark from joining
+    them into a few large ones again.
     """
-    return rows.repartition("num_acc")
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def by_number(rows: DataFrame) -> DataFrame:
+    """The rows with those of an accident brought together."""
+    return spread_by(rows, "num_acc")
 
 
 def usable_accidents(caract: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.codes import CITY_RULES, month_label, month_number
 from roadtally.functions.numeric import decimal_number, round_half_even
 from roadtally.functions.textorder import long_text_maximum, resolve_maximum, text_order_key
-from roadtally.operators.accidents import accident_commune_codes
+from roadtally.operators.accidents import accident_commune_codes, by_number
 from roadtally.operators.summary import MONTH_LABELS, commune_month_matrix
 
 MIN_RISE, MIN_RATIO = 5, 2
@@ -66,11 +66,12 @@ def accidents_by_road_category(caract: DataFrame, lieux: DataFrame) -> DataFrame
     limit = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("long"))
     by_place = Window.partitionBy("num_acc").orderBy(F.asc_nulls_last("catr"), F.desc_nulls_last("limit"))
     # Different rows first: an accident has a handful, and copies are dropped before the sort.
-    roads = (lieux.where(F.col("num_acc").isNotNull()).select("num_acc", "catr", limit.alias("limit"))
+    roads = (by_number(lieux.where(F.col("num_acc").isNotNull()).select("num_acc", "catr", limit.alias("limit")))
              .distinct().withColumn("nth", F.row_number().over(by_place)).where("nth = 1")
              .select("num_acc", "catr", F.col("limit").alias("vma")))
     month = month_number(F.col("mois"))
-    accidents = (caract.where(F.col("num_acc").isNotNull() & month.between(1, 12))
-                 .groupBy("num_acc", month_label(month).alias("mois")).agg(F.count("*").alias("n")))
-    return (accidents.join(roads, "num_acc", "left").groupBy("mois", "catr", "vma")
+    accidents = (by_number(caract.where(F.col("num_acc").isNotNull() & month.between(1, 12))
+                           .select("num_acc", month_label(month).alias("mois")))
+                 .groupBy("num_acc", "mois").agg(F.count("*").alias("n")))
+    return (accidents.hint("merge").join(roads, "num_acc", "left").groupBy("mois", "catr", "vma")
             .agg(F.sum("n").alias("nbr_accidents")))

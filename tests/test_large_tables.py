@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadtally.operators import spellings
+from roadtally.operators import spellings, trends
 from roadtally.schemas import CARACT_COLUMNS, LIEUX_COLUMNS, USAGERS_COLUMNS, VEHICULES_COLUMNS, text_schema
 
 
@@ -20,5 +20,25 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def held_while_reading(df):
+    """Aggregates by accident number in the tasks that read files, long severity texts aside."""
+    found, above = [], []
+    for line in physical_plan(df):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, x) for d, x in above if d < depth] + [(depth, line.strip(" :+-"))]
+        if "FileScan" in line:
+            for _, step in reversed(above):
+                if step.startswith("Exchange"):
+                    break
+                keys = step.partition("Aggregate(keys=[")[2].partition("]")[0]
+                if ("num_acc" in keys or "_key" in keys) and "max(grav#" not in step:
+                    found.append(step)
+    return found
+
+
+def test_roads_move_before_they_are_aggregated(tables):
+    assert not held_while_reading(trends.accidents_by_road_category(tables["caract"], tables["lieux"]))
+
+
 def test_named_roads_send_no_accidents_through_the_driver(tables):
     assert not [s for s in physical_plan(spellings.named_roads(tables["caract"], tables["lieux"])) if "Broadcast" in s]
