@@ -114,7 +114,8 @@ def child_aggregates(vehicules: DataFrame, usagers: DataFrame) -> DataFrame:
 
     Both child tables are unioned and reduced by one hash aggregate, so they
     take one shuffle on ``num_acc`` and the accidents need a single join.
-    Partial aggregation before the shuffle absorbs accidents with many rows.
+    Rows move before they are aggregated, so a task holds only its share of
+    the accidents, however large the file it reads.
     The text maximum of severity goes through order-preserving integer keys
     so that nothing in the aggregate forces a sort.
     """
@@ -123,8 +124,7 @@ def child_aggregates(vehicules: DataFrame, usagers: DataFrame) -> DataFrame:
                            F.lit(None).cast("long").alias("grav_key"))
     usr = usagers.select("num_acc", F.lit(False).alias("is_vehicle"), "sexe",
                          text_order_key(F.col("grav")).alias("grav_key"))
-    keyed = (veh.unionByName(usr)
-             .where(F.col("num_acc").isNotNull())
+    keyed = (by_number(veh.unionByName(usr).where(F.col("num_acc").isNotNull()))
              .groupBy("num_acc")
              .agg(F.count_if(F.col("is_vehicle")).alias("veh_count"),
                   F.count_if(~F.col("is_vehicle") & (F.col("sexe") == MEN)).alias("nb_1"),

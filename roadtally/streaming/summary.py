@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.operators.accidents import enriched_accidents
+from roadtally.operators.accidents import enriched_accidents, spread_by
 from roadtally.operators.summary import commune_totals, summary_of_totals
 from roadtally.schemas import CARACT_COLUMNS, USAGERS_COLUMNS, VEHICULES_COLUMNS
 from roadtally.streaming.landing import raw_file_stream
@@ -80,8 +80,9 @@ class SummaryMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("slice", _slice(F.col("num_acc"))).withColumn("batch_id", F.lit(batch_id))
-         .repartition("slice")
+        # Writing sorts a task's rows, so tasks are not joined into a few large ones.
+        landing = batch.withColumn("slice", _slice(F.col("num_acc"))).withColumn("batch_id", F.lit(batch_id))
+        (spread_by(landing, "slice")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slice", "batch_id").parquet(self.landed_root))
         rows = self.touched_rows(spark, batch_id)

@@ -1,8 +1,10 @@
 """Plans that stay small in each task and in the driver, whatever the size of the tables."""
 
+import re
+
 import pytest
 
-from roadtally.operators import spellings, trends
+from roadtally.operators import spellings, summary, trends
 from roadtally.schemas import CARACT_COLUMNS, LIEUX_COLUMNS, USAGERS_COLUMNS, VEHICULES_COLUMNS, text_schema
 
 
@@ -30,7 +32,7 @@ def held_while_reading(df):
             for _, step in reversed(above):
                 if step.startswith("Exchange"):
                     break
-                keys = step.partition("Aggregate(keys=[")[2].partition("]")[0]
+                keys = "".join(re.findall(r"Aggregate\(keys?=\[([^]]*)", step))
                 if ("num_acc" in keys or "_key" in keys) and "max(grav#" not in step:
                     found.append(step)
     return found
@@ -42,3 +44,8 @@ def test_roads_move_before_they_are_aggregated(tables):
 
 def test_named_roads_send_no_accidents_through_the_driver(tables):
     assert not [s for s in physical_plan(spellings.named_roads(tables["caract"], tables["lieux"])) if "Broadcast" in s]
+
+
+def test_children_of_the_summary_move_before_they_are_aggregated(tables):
+    frames = (tables[n] for n in ("caract", "vehicules", "usagers"))
+    assert not held_while_reading(summary.commune_month_summary(*frames))
