@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.codes import CITY_RULES
 from roadtally.functions.numeric import decimal_number, round_half_even
-from roadtally.operators.accidents import accident_commune_codes, enriched_accidents, spread_key
+from roadtally.operators.accidents import accident_commune_codes, by_number, enriched_accidents, spread_key
 from roadtally.schemas import SUMMARY_MEASURES
 
 MONTH_LABELS = tuple(f"{m:02d}" for m in range(1, 13))
@@ -92,8 +92,8 @@ def accident_overview(caract: DataFrame, vehicules: DataFrame, usagers: DataFram
     reduced to one for each combination before the subtotals are formed.
     """
     split = ("mois", "dep", "catr")
-    category = (lieux.where("num_acc IS NOT NULL").groupBy(F.col("num_acc").alias("_key"))
-                .agg(F.min("catr").alias("catr")))
+    category = (by_number(lieux.where("num_acc IS NOT NULL").select("num_acc", "catr"))
+                .groupBy(F.col("num_acc").alias("_key")).agg(F.min("catr").alias("catr")))
     rows = (enriched_accidents(caract, vehicules, usagers, keep=("dep",)).withColumn("_key", spread_key())
             .join(category, "_key", "left")
             .withColumn("catr", F.when(F.col("num_acc").isNotNull(), F.col("catr"))))

@@ -46,6 +46,10 @@ def test_named_roads_send_no_accidents_through_the_driver(tables):
     assert not [s for s in physical_plan(spellings.named_roads(tables["caract"], tables["lieux"])) if "Broadcast" in s]
 
 
+def test_children_and_roads_of_the_overview_move_before_they_are_aggregated(tables):
+    assert not held_while_reading(summary.accident_overview(*tables.values()))
+
+
 def test_children_of_the_summary_move_before_they_are_aggregated(tables):
     frames = (tables[n] for n in ("caract", "vehicules", "usagers"))
     assert not held_while_reading(summary.commune_month_summary(*frames))
