@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from roadtally.operators import spellings, summary, trends
+from roadtally.operators import records, spellings, summary, trends
 from roadtally.schemas import CARACT_COLUMNS, LIEUX_COLUMNS, USAGERS_COLUMNS, VEHICULES_COLUMNS, text_schema
 
 
@@ -53,3 +54,15 @@ def test_children_and_roads_of_the_overview_move_before_they_are_aggregated(tabl
 def test_children_of_the_summary_move_before_they_are_aggregated(tables):
     frames = (tables[n] for n in ("caract", "vehicules", "usagers"))
     assert not held_while_reading(summary.commune_month_summary(*frames))
+
+
+def test_black_spots_send_no_cells_through_the_driver(spark, tables, monkeypatch):
+    steps, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        steps.extend(physical_plan(self._df))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    steps += physical_plan(records.accident_black_spots(spark, tables["caract"]))
+    assert any("SortMergeJoin" in s for s in steps) and not [s for s in steps if "Broadcast" in s]
