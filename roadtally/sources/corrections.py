@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtally.operators.accidents import spread_by
 from roadtally.schemas import CARACT_COLUMNS, text_schema
 from roadtally.session import new_work_dir
 from roadtally.sources.versions import read_parts, switch, write_parts
@@ -23,13 +24,13 @@ def changed_keys(stored: DataFrame, delivery: DataFrame, key: str = KEY) -> Data
     """Keys whose rows differ: key, action, rows_before, rows_after.
 
     A key's rows are compared as a whole, whatever their order; repeats count
-    and NULL equals NULL. Rows without a key form one group. Equal rows are
-    counted before any of them moves, so no group is ever gathered.
+    and NULL equals NULL. Rows without a key form one group. Rows are dealt out
+    by all their columns and equal ones counted there, so no group is ever gathered.
     """
     columns = [f"`{c}`" for c in stored.columns]
     sides = (stored.select(*columns, F.lit(1).alias("_before"), F.lit(0).alias("_after"))
              .unionByName(delivery.select(*columns, F.lit(0).alias("_before"), F.lit(1).alias("_after"))))
-    counted = sides.groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    counted = spread_by(sides, *columns).groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
     before, after = F.col("rows_before"), F.col("rows_after")
     return (counted.groupBy(f"`{key}`")
             .agg(F.sum("_before").alias("rows_before"), F.sum("_after").alias("rows_after"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from roadtally.operators import records, spellings, summary, trends
 from roadtally.schemas import CARACT_COLUMNS, LIEUX_COLUMNS, USAGERS_COLUMNS, VEHICULES_COLUMNS, text_schema
+from roadtally.sources.corrections import changed_keys
 
 
 @pytest.fixture
@@ -56,6 +57,10 @@ def test_children_of_the_summary_move_before_they_are_aggregated(tables):
     assert not held_while_reading(summary.commune_month_summary(*frames))
 
 
+def test_rows_of_a_delivery_move_before_they_are_compared(tables):
+    assert not held_while_reading(changed_keys(tables["caract"], tables["caract"].where("com IS NOT NULL")))
+
+
 def test_black_spots_send_no_cells_through_the_driver(spark, tables, monkeypatch):
     steps, write = [], DataFrameWriter.parquet
 
